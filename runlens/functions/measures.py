@@ -56,4 +56,4 @@ def pct_rounded(n: Column | str, d: Column | str) -> Column:
 def pct_text(n: Column | str, d: Column | str) -> Column:
     """Percentage as text with one decimal and a '%' sign, such as '6.2%'."""
     x = round1_half_even(pct(n, d))
-    return F.concat(F.format_string("%.1f", x), F.lit("%"))
+    return F.when(x.isNotNull(), F.concat(F.format_string("%.1f", x), F.lit("%")))

@@ -353,3 +353,22 @@ def extract_status_changes(spark: SparkSession, folder: str) -> DataFrame:
         "id", "estado_log", "estado_extract", "iniciado_log", "iniciado_extract",
         "finalizado_log", "finalizado_extract",
     )
+
+
+# Jobs that store their results live in runlens.plans.publish; re-exported here.
+from runlens.plans.publish import (
+    export_model_csv,
+    extract_snapshot_rows,
+    fact_from_merged_runs,
+    merge_run_extract,
+    model_row_counts,
+    publish_quality_reports,
+    refresh_model,
+    write_fact_runs,
+)
+
+__all__ = [
+    "Model", "export_model_csv", "extract_snapshot_rows", "fact_from_merged_runs",
+    "merge_run_extract", "model_row_counts", "publish_quality_reports", "refresh_model",
+    "write_fact_runs",
+]
