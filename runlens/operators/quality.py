@@ -148,21 +148,25 @@ def status_distribution(fact: DataFrame) -> DataFrame:
 
 def duration_profile(staged: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of positive durations."""
+    from runlens.operators.sequences import exact_quantiles
+
     d = F.col("duracion_segundos")
-    pos = staged.where(d > 0)
-    return pos.agg(
+    pos = staged.where(d > 0).select("duracion_segundos")
+    moments = pos.agg(
         F.count(d).alias("n"),
         F.avg(d).alias("media"),
         F.stddev_samp(d).alias("desvio"),
         F.min(d).alias("minimo"),
-        F.percentile(d, 0.25).alias("p25"),
-        F.percentile(d, 0.5).alias("p50"),
-        F.percentile(d, 0.75).alias("p75"),
         F.max(d).alias("maximo"),
-    ).select(
+        F.lit(0).alias("_k"),
+    )
+    # Exact interpolated quartiles without gathering all values into one task.
+    q = exact_quantiles(pos, [], "duracion_segundos", [0.25, 0.5, 0.75]).withColumn("_k", F.lit(0))
+    j = moments.join(q.drop("n"), "_k", "left")
+    return j.select(
         "n", "media",
         F.when(F.col("n") >= 2, F.col("desvio")).alias("desvio"),
-        "minimo", "p25", "p50", "p75", "maximo",
+        "minimo", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "maximo",
     )
 
 

@@ -372,3 +372,51 @@ __all__ = [
     "merge_run_extract", "model_row_counts", "publish_quality_reports", "refresh_model",
     "write_fact_runs",
 ]
+
+
+# ------------------------------------------------------------------ ordered scans
+
+
+def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import failure_streaks as scan
+
+    return scan(Model(spark, folder).fact)
+
+
+def run_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import run_sessions as scan
+
+    return scan(Model(spark, folder).staged)
+
+
+def late_loaded_runs(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.functions.timeparts import parse_timestamp
+    from runlens.operators.sequences import late_loaded_runs as scan
+
+    runs = Model(spark, folder).clean_runs.dropDuplicates(["id"]).select(
+        "id", parse_timestamp("iniciado").alias("iniciado"))
+    return scan(runs)
+
+
+def concurrent_runs_peak(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import concurrent_runs_peak as scan
+
+    return scan(Model(spark, folder).staged)
+
+
+def run_duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import run_duration_outliers as scan
+
+    return scan(Model(spark, folder).staged)
+
+
+def month_over_month_by_tool(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import month_over_month_by_tool as scan
+
+    return scan(Model(spark, folder).fact)
+
+
+def rolling_success_rate_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators.sequences import rolling_success_rate_weekly as scan
+
+    return scan(Model(spark, folder).fact)
