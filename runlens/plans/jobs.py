@@ -420,3 +420,70 @@ def rolling_success_rate_weekly(spark: SparkSession, folder: str) -> DataFrame:
     from runlens.operators.sequences import rolling_success_rate_weekly as scan
 
     return scan(Model(spark, folder).fact)
+
+
+# ------------------------------------------------------------------ approximate aggregates
+
+
+def approx_distinct_clients_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators import approx
+
+    return approx.approx_distinct_clients_by_month(Model(spark, folder).fact)
+
+
+def approx_duration_quantiles_by_process(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators import approx
+
+    return approx.approx_duration_quantiles_by_process(Model(spark, folder).staged)
+
+
+def approx_top_clients(spark: SparkSession, folder: str) -> DataFrame:
+    from runlens.operators import approx
+
+    return approx.approx_top_clients(Model(spark, folder).fact)
+
+
+# ------------------------------------------------------------------ name resolution
+
+
+def prefix_match_names(spark: SparkSession, folder: str, n_palabras: int = 1) -> DataFrame:
+    """Typed client names mapped to the earliest catalog client sharing the first N words."""
+    from runlens.operators.resolve import catalog_from_dim, prefix_match
+
+    m = Model(spark, folder)
+    names = m.staged.where(F.col("tipo_cliente") == "NOMBRE").select("cliente_nombre").distinct()
+    catalog = catalog_from_dim(model.build_dim_clients(m.inputs.survey_clients, keep_pos=True))
+    return prefix_match(names, "cliente_nombre", catalog, n_palabras).drop("matched")
+
+
+def cascade_match_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed client names resolved by alias first, then by first-word prefix."""
+    from runlens.functions.text import classify_client
+    from runlens.operators.resolve import cascade_match, catalog_from_dim
+
+    m = Model(spark, folder)
+    names = m.clean_runs.where(classify_client("cliente") == "NOMBRE").select("cliente").distinct()
+    catalog = catalog_from_dim(model.build_dim_clients(m.inputs.survey_clients, keep_pos=True))
+    return cascade_match(names, m.inputs.client_aliases, catalog)
+
+
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest survey client name by edit distance for each unresolved typed name."""
+    from runlens.operators.resolve import closest_names
+
+    m = Model(spark, folder)
+    unresolved = quality.name_resolution_audit(m.staged).where(~F.col("resuelto")).select("cliente_nombre")
+    catalog = m.dim_clients.where(F.col("nombre_cliente").isNotNull()).select("nombre_cliente")
+    return closest_names(unresolved, catalog)
+
+
+def client_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Name variants and tax IDs of one company grouped by following shared links."""
+    from runlens.operators.resolve import connected_components, entity_edges
+    from runlens.session import shared_dir
+
+    shared_dir(spark)
+    m = Model(spark, folder)
+    i = m.inputs
+    edges = entity_edges(i.survey_clients, i.tax_registry, i.client_aliases, m.staged)
+    return connected_components(edges)
