@@ -105,12 +105,14 @@ def registry_lookup(registry: DataFrame) -> DataFrame:
     return rows.groupBy("clave").agg(F.min_by("cuit", "_pos").alias("cuit"))
 
 
-def resolve_clients(runs: DataFrame, aliases: DataFrame, registry: DataFrame) -> DataFrame:
+def resolve_clients(runs: DataFrame, aliases: DataFrame, registry: DataFrame,
+                    per_distinct_name: bool = True) -> DataFrame:
     """Add tipo_cliente, cuit_cliente and cliente_nombre from the free-text client field.
 
-    Aliases are applied first, then the value is classified. Names are looked up in the
-    registry at the grain of distinct names, and the small name -> tax ID map is joined
-    back to the runs.
+    Aliases are applied first, then the value is classified. In batch, names are looked
+    up in the registry at the grain of distinct names and the small name -> tax ID map
+    is joined back to the runs. A streaming input joins the static lookup directly
+    (a stream-static join keeps no state).
     """
     df = apply_aliases(runs, "cliente", aliases)
     df = df.withColumn("tipo_cliente", classify_client("cliente"))
@@ -118,10 +120,13 @@ def resolve_clients(runs: DataFrame, aliases: DataFrame, registry: DataFrame) ->
         "_name_key", F.when(F.col("tipo_cliente") == "NOMBRE", F.upper(F.col("cliente")))
     )
     lookup = registry_lookup(registry)
-    names = df.select("_name_key").where(F.col("_name_key").isNotNull()).distinct()
-    resolved = names.join(lookup, names["_name_key"] == lookup["clave"], "inner").select(
-        F.col("_name_key").alias("_rk"), F.col("cuit").alias("_registry_cuit")
-    )
+    if per_distinct_name:
+        names = df.select("_name_key").where(F.col("_name_key").isNotNull()).distinct()
+        resolved = names.join(lookup, names["_name_key"] == lookup["clave"], "inner").select(
+            F.col("_name_key").alias("_rk"), F.col("cuit").alias("_registry_cuit")
+        )
+    else:
+        resolved = lookup.select(F.col("clave").alias("_rk"), F.col("cuit").alias("_registry_cuit"))
     df = df.join(resolved, df["_name_key"] == resolved["_rk"], "left")
     kind = F.col("tipo_cliente")
     return df.withColumns(
@@ -153,7 +158,7 @@ def add_times(df: DataFrame, parse: bool = True) -> DataFrame:
 def stage_runs(clean_runs: DataFrame, aliases: DataFrame, registry: DataFrame,
                parse_times: bool = True) -> DataFrame:
     """Staged runs: one row per cleaned log row with client resolution and parsed times."""
-    df = resolve_clients(clean_runs, aliases, registry)
+    df = resolve_clients(clean_runs, aliases, registry, per_distinct_name=not clean_runs.isStreaming)
     df = add_times(df, parse=parse_times).withColumnRenamed("proceso", "proceso_original")
     return df.select(*STAGED_COLUMNS)
 

@@ -90,16 +90,18 @@ def overwrite_atomically(df: DataFrame, base: str) -> str:
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
-                      partition_cols: Sequence[str], schema: str) -> None:
+                      partition_cols: Sequence[str], schema: str, keep=None) -> None:
     """Replace or add rows by key in a partitioned Parquet table, rewriting touched partitions.
 
-    ``updates`` must hold one row per key and carry the partition columns. Applying the
-    same updates again gives the same table. Partitions without updated keys are left
-    untouched.
+    ``updates`` must hold one row per key and carry the partition columns. An updated
+    key whose new row fails ``keep`` is removed instead. Applying the same updates again
+    gives the same table. Partitions without updated keys are left untouched.
     """
     spark = updates.sparkSession
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    kept_updates = updates.where(keep) if keep is not None else updates
     if not path_exists(spark, path):
-        updates.write.partitionBy(*partition_cols).parquet(path)
+        kept_updates.select(*columns).write.partitionBy(*partition_cols).parquet(path)
         return
     current = spark.read.schema(schema).parquet(path)
     touched = updates.select(*partition_cols).distinct()
@@ -109,7 +111,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
         cond = e if cond is None else cond & e
     in_touched = current.join(F.broadcast(touched), cond, "left_semi")
     kept = in_touched.join(updates.select(*keys), list(keys), "left_anti")
-    new_content = kept.unionByName(updates.select(*current.columns))
+    new_content = kept.unionByName(kept_updates.select(*current.columns))
     # Cut the lineage to the files about to be replaced before overwriting them.
     new_content = new_content.checkpoint(eager=True)
     (new_content.write.mode("overwrite")
