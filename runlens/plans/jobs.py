@@ -487,3 +487,29 @@ def client_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     i = m.inputs
     edges = entity_edges(i.survey_clients, i.tax_registry, i.client_aliases, m.staged)
     return connected_components(edges)
+
+
+# ------------------------------------------------------------------ learned helpers
+
+
+def failure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability of every run from 2024-09-01, learned on the runs before."""
+    from runlens.operators.learn import failure_risk
+
+    return failure_risk(Model(spark, folder).fact)
+
+
+def run_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's run volume per tool from the monthly trend."""
+    from runlens.operators.learn import monthly_volume_forecast
+
+    return monthly_volume_forecast(Model(spark, folder).fact)
+
+
+def process_tool_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested tool for each process of the log that no rule maps."""
+    from runlens.operators.learn import suggest_tools
+
+    m = Model(spark, folder)
+    unknown = quality.unmapped_processes(m.clean_runs, m.inputs.process_rules).select("proceso")
+    return suggest_tools(unknown, m.inputs.process_rules)
