@@ -513,3 +513,9 @@ def process_tool_classifier(spark: SparkSession, folder: str) -> DataFrame:
     m = Model(spark, folder)
     unknown = quality.unmapped_processes(m.clean_runs, m.inputs.process_rules).select("proceso")
     return suggest_tools(unknown, m.inputs.process_rules)
+
+
+def compliance_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Client by tool compliance matrix, one column per expected tool."""
+    m = Model(spark, folder)
+    return expectations.compliance_matrix(expectations.actual_vs_expected(m.fact, m.expected))
