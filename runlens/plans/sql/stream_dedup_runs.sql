@@ -1,0 +1 @@
+SELECT DISTINCT ON (id) * FROM clean_runs

@@ -22,8 +22,13 @@ JOB_FOR = {
 
 
 def job(name):
+    from runlens.streaming import jobs as streams
+
     target = JOB_FOR.get(name, name)
-    return getattr(jobs, target, None) or getattr(publish, target)
+    for module in (jobs, publish, streams):
+        if hasattr(module, target):
+            return getattr(module, target)
+    raise AttributeError(target)
 
 
 def duck(folder):
