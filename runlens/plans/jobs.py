@@ -57,7 +57,7 @@ class Model:
 
     @cached_property
     def periods(self) -> list[tuple[int, int]]:
-        return model.observed_periods(self.fact)
+        return model.observed_periods(model.run_months(self.clean_runs))
 
     @cached_property
     def expected(self) -> DataFrame:

@@ -308,7 +308,8 @@ def observed_periods(fact: DataFrame) -> list[tuple[int, int]]:
     """Sorted distinct (anio, mes) with both present, whatever the run status.
 
     The result is bounded by the calendar (at most twelve per year of data), which is
-    checked, so collecting it is safe at any data size.
+    checked, so collecting it is safe at any data size. ``fact`` may be any frame with
+    anio and mes, such as ``run_months(clean_runs)``, which reads one column only.
     """
     months = (
         fact.select("anio", "mes")
@@ -322,6 +323,16 @@ def observed_periods(fact: DataFrame) -> list[tuple[int, int]]:
     return [(int(r["anio"]), int(r["mes"])) for r in rows]
 
 
+def run_months(clean_runs: DataFrame) -> DataFrame:
+    """Year and month of each cleaned run's start: the fact's calendar without its joins.
+
+    Every run keeps its row in the fact, and the fact's anio and mes come from the
+    parsed start alone, so the fact's months equal these.
+    """
+    start = parse_timestamp("iniciado")
+    return clean_runs.select(calendar_year(start).alias("anio"), calendar_month(start).alias("mes"))
+
+
 def expand_over_periods(obligations: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
     """Every obligation row times every period, as a narrow explode (no join, no shuffle)."""
     grid = F.array(

@@ -131,7 +131,7 @@ def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
         "dim_relevamiento": requirements,
         "dim_herramientas": model.build_dim_tools(requirements, fact),
         "fact_ejecuciones": fact,
-        "fact_esperado": model.build_fact_expected(requirements, fact),
+        "fact_esperado": model.build_fact_expected(requirements, fact, m.periods),
     }
     reports = quality_reports(fact, dim_clients, requirements, generated_at or _now())
     tables.update({f"reporte_{k}": v for k, v in reports.items()})

@@ -82,6 +82,9 @@ LENIENT = {"run_extract"}
 # Rule tables that do not grow with the data; joins may broadcast them unconditionally.
 FIXED_SIZE = {"client_aliases", "process_rules", "tool_frequency", "staff_roster"}
 
+# Tables that grow with the data and feed the per-run pipeline.
+GROWING = {"bot_runs", "run_extract"}
+
 
 class SchemaError(ValueError):
     """A declared column is missing, or stripped column names collide."""
@@ -105,11 +108,27 @@ def conform(df: DataFrame, columns: list[tuple[str, str]], lenient: bool = False
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns if c in present])
 
 
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    A Parquet file with a single row group is read by one task, which would run the
+    whole per-run pipeline on one core. When the scan has fewer partitions than the
+    default parallelism, rows are redistributed round-robin; a large input already has
+    many splits and is left as it is (no extra shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` and conform it to its declared schema."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name in SCHEMAS:
-        return conform(df, SCHEMAS[name], lenient=name in LENIENT)
+        df = conform(df, SCHEMAS[name], lenient=name in LENIENT)
+    if name in GROWING:
+        df = ensure_parallelism(df)
     return df
 
 
