@@ -219,8 +219,8 @@ def compliance_matrix(avse: DataFrame) -> DataFrame:
         F.sum("esperadas").alias("esperadas"), F.sum("exitosas").alias("exitosas"))
     # One row per client and tool: small, reused three times, so stored once.
     pair = pair.checkpoint(eager=True)
-    tools = [r[0] for r in pair.select("herramienta").where(F.col("herramienta").isNotNull())
-             .distinct().orderBy("herramienta").take(MAX_MATRIX_TOOLS + 1)]
+    tools = sorted(r[0] for r in pair.select("herramienta").where(F.col("herramienta").isNotNull())
+                   .distinct().collect())
     if len(tools) > MAX_MATRIX_TOOLS:
         raise ValueError(f"more than {MAX_MATRIX_TOOLS} tools for the compliance matrix")
     cells = pair.groupBy("nombre_cliente").pivot("herramienta", tools).agg(

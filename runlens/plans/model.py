@@ -307,20 +307,17 @@ def build_dim_staff(staff: DataFrame) -> DataFrame:
 def observed_periods(fact: DataFrame) -> list[tuple[int, int]]:
     """Sorted distinct (anio, mes) with both present, whatever the run status.
 
-    The result is bounded by the calendar (at most twelve per year of data), which is
-    checked, so collecting it is safe at any data size. ``fact`` may be any frame with
-    anio and mes, such as ``run_months(clean_runs)``, which reads one column only.
+    The distinct months are bounded by the calendar domain of timestamps (twelve per
+    year), so collecting them is safe at any data size; the grid size is then checked.
+    ``fact`` may be any frame with anio and mes, such as ``run_months(clean_runs)``,
+    which reads one column only.
     """
-    months = (
-        fact.select("anio", "mes")
-        .where(F.col("anio").isNotNull() & F.col("mes").isNotNull())
-        .distinct()
-        .orderBy("anio", "mes")
-    )
-    rows = months.take(MAX_PERIODS + 1)
+    months = fact.select("anio", "mes").distinct().collect()
+    rows = sorted((int(r["anio"]), int(r["mes"])) for r in months
+                  if r["anio"] is not None and r["mes"] is not None)
     if len(rows) > MAX_PERIODS:
         raise ValueError(f"more than {MAX_PERIODS} distinct months in the run fact")
-    return [(int(r["anio"]), int(r["mes"])) for r in rows]
+    return rows
 
 
 def run_months(clean_runs: DataFrame) -> DataFrame:
