@@ -69,63 +69,95 @@ def folded(c):
 def _trigrams(col_name: str):
     padded = F.concat(F.lit("\u0002\u0002"), F.col(col_name), F.lit("\u0003\u0003"))
     n = F.length(padded) - 2
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)))
+
+
+def _rare_first(df: DataFrame, key: str, freq: DataFrame) -> DataFrame:
+    """Add ``_grams``: the string's distinct trigrams, rarest first (ties by trigram)."""
+    exploded = df.select(key, F.explode("_g").alias("_gram"))
+    ranked = exploded.join(freq, "_gram").groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("_df", "_gram"))).alias("_sorted"))
+    return df.join(ranked, key).withColumn("_grams", F.col("_sorted._gram")).drop("_sorted", "_g")
 
 
 def closest_names(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each name, the catalog name at the smallest edit distance between folded forms.
 
-    Exact, without comparing all pairs:
-    1. candidates share at least one padded character trigram (equi-join on trigram);
-    2. a pair sharing none has distance at least (len + 2) / 3 of the name, so when the
-       best candidate is below that bound it is the answer;
-    3. the remaining names are compared with the catalog entries whose length differs
-       by at most the best distance found so far (equi-join on length), which is a
-       necessary condition for any closer or equally close name.
+    Exact, without comparing all pairs. If ed(a, b) <= k then at most 3k of a's distinct
+    padded trigrams are missing from b, so any 3k + 1 trigrams of a include one of b's.
+
+    1. Bound: each name's 4 rarest trigrams are joined with the catalog's trigrams; the
+       best of those candidates gives an upper bound d on the name's distance.
+    2. Exact: each name's 3d + 1 rarest trigrams are joined with the catalog's trigrams;
+       every catalog name within d (ties included) is then a candidate.
+    3. Names without a candidate, or with at most 3d trigrams, are compared with the
+       catalog names whose length is within an upper bound of their distance (an
+       equi-join on length; the length difference bounds the edit distance).
+
     Ties go to the catalog name first in code-point order.
     Input: names(cliente_nombre), catalog(nombre_cliente). Output: cliente_nombre,
     sugerencia, distancia, similitud.
     """
     nm = names.select("cliente_nombre").distinct().withColumn("_fa", folded(F.col("cliente_nombre")))
     ct = catalog.select("nombre_cliente").distinct().withColumn("_fb", folded(F.col("nombre_cliente")))
-    nm = nm.withColumn("_la", F.length("_fa"))
-    ct = ct.withColumn("_lb", F.length("_fb"))
-
-    ng = nm.select("cliente_nombre", F.explode(F.array_distinct(_trigrams("_fa"))).alias("_g"))
-    cg = ct.select("nombre_cliente", F.explode(F.array_distinct(_trigrams("_fb"))).alias("_g"))
-    pairs = ng.join(cg, "_g").select("cliente_nombre", "nombre_cliente").distinct()
-
-    def scored(p: DataFrame) -> DataFrame:
-        p = p.join(nm, "cliente_nombre").join(ct, "nombre_cliente")
+    # Both inputs are read several times below; store them once to cut their lineage.
+    nm = nm.withColumn("_la", F.length("_fa")).withColumn("_g", _trigrams("_fa")).checkpoint(eager=True)
+    ct = ct.withColumn("_lb", F.length("_fb")).withColumn("_g", _trigrams("_fb")).checkpoint(eager=True)
+    freq = (nm.select(F.explode("_g").alias("_gram")).unionByName(ct.select(F.explode("_g").alias("_gram")))
+            .groupBy("_gram").agg(F.count(F.lit(1)).alias("_df")))
+    nm = _rare_first(nm, "cliente_nombre", freq).checkpoint(eager=True)
+    ct = ct.drop("_g").join(ct.select("nombre_cliente", F.explode("_g").alias("_gram")), "nombre_cliente")
+    cat_grams = ct.select("nombre_cliente", "_gram")
+    ct = ct.drop("_gram").dropDuplicates(["nombre_cliente"]).checkpoint(eager=True)
+    cat_grams = cat_grams.checkpoint(eager=True)
+
+    def score(pairs: DataFrame) -> DataFrame:
+        p = pairs.join(nm.select("cliente_nombre", "_fa", "_la"), "cliente_nombre").join(
+            ct.select("nombre_cliente", "_fb", "_lb"), "nombre_cliente")
         return p.select("cliente_nombre", "nombre_cliente", "_la", "_lb",
                         F.levenshtein("_fa", "_fb").alias("distancia"))
 
-    def best(s: DataFrame) -> DataFrame:
-        return s.groupBy("cliente_nombre").agg(
+    def best(scored: DataFrame) -> DataFrame:
+        return scored.groupBy("cliente_nombre").agg(
             F.min_by(F.struct("nombre_cliente", "distancia", "_la", "_lb"),
                      F.struct("distancia", "nombre_cliente")).alias("_b")
         ).select("cliente_nombre", "_b.*")
 
-    first = best(scored(pairs))
-    lower_bound = F.ceil((F.col("_la") + 2) / 3)
-    settled = first.where(F.col("distancia") < lower_bound)
-    open_names = nm.join(settled.select("cliente_nombre"), "cliente_nombre", "left_anti").join(
-        first.select("cliente_nombre", F.col("distancia").alias("_ub")), "cliente_nombre", "left")
-    max_lb = ct.select(F.max("_lb")).scalar()
-    bound = F.coalesce(F.col("_ub"), F.greatest(F.col("_la"), max_lb))
-    lengths = open_names.select(
-        "cliente_nombre",
-        F.explode(F.sequence(F.greatest(F.col("_la") - bound, F.lit(0)), F.col("_la") + bound)).alias("_lb"),
-    )
-    wide = lengths.join(ct.select("nombre_cliente", "_lb"), "_lb").select("cliente_nombre", "nombre_cliente")
-    rest = best(scored(wide))
-    out = settled.unionByName(rest)
-    return out.select(
+    def candidates(prefixes: DataFrame) -> DataFrame:
+        return prefixes.join(cat_grams, "_gram").select("cliente_nombre", "nombre_cliente").distinct()
+
+    bound = best(score(candidates(
+        nm.select("cliente_nombre", F.explode(F.slice("_grams", 1, 4)).alias("_gram"))
+    ))).select("cliente_nombre", F.col("distancia").alias("_d")).checkpoint(eager=True)
+    nm = nm.join(bound, "cliente_nombre", "left")
+    exact_ok = F.col("_d").isNotNull() & (F.size("_grams") > F.lit(3) * F.col("_d"))
+    wide = nm.where(exact_ok).select(
+        "cliente_nombre", F.explode(F.slice("_grams", 1, F.lit(3) * F.col("_d") + 1)).alias("_gram"))
+    exact = best(score(candidates(wide)))
+    rest = _length_band(nm.where(~exact_ok), ct, score, best)
+    return exact.unionByName(rest).select(
         "cliente_nombre", F.col("nombre_cliente").alias("sugerencia"), F.col("distancia").cast("bigint"),
         (F.lit(1.0) - F.col("distancia") / F.greatest("_la", "_lb")).alias("similitud"),
     )
 
 
+def _length_band(short_names: DataFrame, ct: DataFrame, score, best) -> DataFrame:
+    """Exact best match for short names via an equi-join on catalog string length.
+
+    The name's known upper bound ``_d`` (or else the distance to the shortest catalog
+    name, at most max(len(name), its length)) bounds the best distance, and any catalog
+    name at that distance or closer differs in length by no more than it.
+    """
+    shortest = ct.select(F.min("_lb")).scalar()
+    bound = F.coalesce(F.col("_d"), F.greatest(F.col("_la"), shortest))
+    lengths = short_names.select(
+        "cliente_nombre",
+        F.explode(F.sequence(F.greatest(F.col("_la") - bound, F.lit(0)), F.col("_la") + bound)).alias("_lb"),
+    )
+    pairs = lengths.join(ct.select("nombre_cliente", "_lb"), "_lb").select("cliente_nombre", "nombre_cliente")
+    return best(score(pairs))
+
+
 def name_node_key(c):
     return F.upper(clean_text(c))
 
