@@ -519,3 +519,13 @@ def compliance_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Client by tool compliance matrix, one column per expected tool."""
     m = Model(spark, folder)
     return expectations.compliance_matrix(expectations.actual_vs_expected(m.fact, m.expected))
+
+
+def runs_by_service_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, ok and error runs, success rate and distinct clients per staff service line,
+    sub-line and month; operators missing from the roster form the null line."""
+    from runlens.operators.measures import run_measures
+
+    m = Model(spark, folder)
+    return run_measures(m.fact, ["Linea", "Sublinea", "anio", "mes"], dim_staff=m.dim_staff).select(
+        "Linea", "Sublinea", "anio", "mes", "total", "exitosas", "erroneas", "tasa_exito", "clientes")
