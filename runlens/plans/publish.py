@@ -337,3 +337,39 @@ def _drop_partition(spark: SparkSession, path: str, anio, mes) -> None:
     fs, p = store._fs(spark, f"{path}/{part('anio', anio)}/{part('mes', mes)}")
     if fs.exists(p):
         fs.delete(p, True)
+
+
+# ------------------------------------------------------------------ cleaned log and quarantine
+
+
+CLEAN_LOG_SCHEMA = (
+    "id bigint, username string, proceso string, estado string, iniciado string, finalizado string, "
+    "cliente string, items_count string, observaciones string"
+)
+
+
+def store_clean_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check the run log against its declared schema, clean every text cell and store it.
+
+    The stored table replaces any earlier version under ``out`` as a whole; readers see
+    the previous version until the new one is complete.
+    """
+    from runlens.plans.jobs import Model
+
+    base = out or new_work_dir(spark, "clean_log")
+    store.overwrite_atomically(Model(spark, folder).clean_runs, base)
+    return store.read_published(spark, base, "data", CLEAN_LOG_SCHEMA)
+
+
+def store_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the log rows with unparseable start or finish text in their own table.
+
+    The staged runs keep these rows, with null times; this table is for correction at
+    the source.
+    """
+    from runlens.plans.jobs import Model
+
+    base = out or new_work_dir(spark, "quarantine")
+    store.overwrite_atomically(quality.quarantine_bad_timestamps(Model(spark, folder).clean_runs), base)
+    return store.read_published(spark, base, "data",
+                                "id bigint, iniciado string, finalizado string, campo string")
