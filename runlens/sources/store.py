@@ -110,7 +110,12 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
         e = current[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
     in_touched = current.join(F.broadcast(touched), cond, "left_semi")
-    kept = in_touched.join(updates.select(*keys), list(keys), "left_anti")
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    key_cond = None
+    for k in keys:
+        e = in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"])
+        key_cond = e if key_cond is None else key_cond & e
+    kept = in_touched.join(upd_keys, key_cond, "left_anti")
     new_content = kept.unionByName(kept_updates.select(*current.columns))
     # Cut the lineage to the files about to be replaced before overwriting them.
     new_content = new_content.checkpoint(eager=True)

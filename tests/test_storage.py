@@ -112,3 +112,15 @@ def test_read_sheet_types_and_positions(spark):
     got = read_sheet(spark, folder, "Runs", [("id", "bigint"), ("cliente", "string"), ("otro", "string")])
     rows = sorted((r._pos, r.id, r.cliente, r.otro) for r in got.collect())
     assert rows == [(0, 7, "Ñandú SA", None), (1, None, "x", None)]
+
+
+def test_upsert_replaces_null_keys_and_removes_failing_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="runlens-upsert-"), "t")
+    schema = "k string, v bigint, p string"
+    first = spark.createDataFrame([("a", 1, "x"), (None, 2, "x"), ("b", 3, "y")], schema)
+    store.upsert_partitions(first, path, ["k"], ["p"], schema)
+    second = spark.createDataFrame([(None, 20, "x"), ("a", -1, "x")], schema)
+    store.upsert_partitions(second, path, ["k"], ["p"], schema, keep=F.col("v") > 0)
+    store.upsert_partitions(second, path, ["k"], ["p"], schema, keep=F.col("v") > 0)
+    got = sorted((r.k or "", r.v) for r in spark.read.schema(schema).parquet(path).collect())
+    assert got == [("", 20), ("b", 3)]
