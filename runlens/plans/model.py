@@ -139,27 +139,37 @@ def resolve_clients(runs: DataFrame, aliases: DataFrame, registry: DataFrame,
     ).drop("_name_key", "_rk", "_registry_cuit")
 
 
-def add_times(df: DataFrame, parse: bool = True) -> DataFrame:
-    """Parse start and finish (unless already timestamps) and derive duration and calendar."""
+def add_times(df: DataFrame, parse: bool = True, missing: int | None = None) -> DataFrame:
+    """Parse start and finish (unless already timestamps) and derive duration and calendar.
+
+    Without a start, year, month and week are null; ``missing`` (such as 0) fills them
+    instead, for consumers that need a number there. A filled value then forms its own
+    period in the expected grid.
+    """
     if parse:
         df = df.withColumns(
             {"iniciado": parse_timestamp("iniciado"), "finalizado": parse_timestamp("finalizado")}
         )
+
+    def part(c):
+        return c if missing is None else F.coalesce(c, F.lit(missing).cast("bigint"))
+
     return df.withColumns(
         {
             "duracion_segundos": duration_seconds("iniciado", "finalizado"),
-            "anio": calendar_year("iniciado"),
-            "mes": calendar_month("iniciado"),
-            "semana": iso_week("iniciado"),
+            "anio": part(calendar_year("iniciado")),
+            "mes": part(calendar_month("iniciado")),
+            "semana": part(iso_week("iniciado")),
         }
     )
 
 
 def stage_runs(clean_runs: DataFrame, aliases: DataFrame, registry: DataFrame,
-               parse_times: bool = True) -> DataFrame:
+               parse_times: bool = True, missing_calendar: int | None = None) -> DataFrame:
     """Staged runs: one row per cleaned log row with client resolution and parsed times."""
     df = resolve_clients(clean_runs, aliases, registry, per_distinct_name=not clean_runs.isStreaming)
-    df = add_times(df, parse=parse_times).withColumnRenamed("proceso", "proceso_original")
+    df = add_times(df, parse=parse_times, missing=missing_calendar).withColumnRenamed(
+        "proceso", "proceso_original")
     return df.select(*STAGED_COLUMNS)
 
 

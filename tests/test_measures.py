@@ -62,3 +62,21 @@ def test_slice_by_staff_line_keeps_unknown_users(spark, sf01):
     g = run_measures(m.fact, ["Linea"], dim_staff=m.dim_staff).collect()
     assert sum(r.total for r in g) == m.fact.count()
     assert any(r.Linea is None for r in g)
+
+
+def test_expected_grid_months_and_missing_calendar(spark):
+    from runlens.plans import model
+
+    req = spark.createDataFrame(
+        [(1, "1", "A", "T", True, None), (2, "2", "B", "T", True, None), (3, "3", "C", "T", False, None)],
+        "ID_Cliente bigint, cuit string, nombre_cliente string, herramienta string, "
+        "usa_herramienta boolean, gerente_responsable string")
+    runs = spark.createDataFrame(
+        [(1, "2024-01-05 10:00:00"), (2, "2024-03-05 10:00:00"), (3, None)], "id bigint, iniciado string")
+    runs = runs.withColumn("finalizado", runs["iniciado"])
+    dated = model.add_times(runs)
+    assert model.build_fact_expected(req, dated).count() == 4
+    zero = model.add_times(runs, missing=0)
+    grid = model.build_fact_expected(req, zero)
+    assert grid.count() == 6
+    assert grid.where("anio = 0 AND mes = 0").count() == 2
