@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.session import shared_dir
+
 from runlens.functions.measures import pct_or_zero, total_runs
 from runlens.functions.status import OK
 
@@ -215,6 +217,7 @@ def compliance_matrix(avse: DataFrame) -> DataFrame:
     passed to ``pivot`` explicitly, which keeps the pivot a single aggregation; its size
     is checked against a bound.
     """
+    shared_dir(avse.sparkSession)
     pair = avse.groupBy("nombre_cliente", "herramienta").agg(
         F.sum("esperadas").alias("esperadas"), F.sum("exitosas").alias("exitosas"))
     # One row per client and tool: small, reused three times, so stored once.

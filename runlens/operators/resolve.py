@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.session import shared_dir
+
 from runlens.functions.text import clean_text, fold_accents, is_placeholder_id
 
 
@@ -98,6 +100,7 @@ def closest_names(names: DataFrame, catalog: DataFrame) -> DataFrame:
     Input: names(cliente_nombre), catalog(nombre_cliente). Output: cliente_nombre,
     sugerencia, distancia, similitud.
     """
+    shared_dir(names.sparkSession)
     nm = names.select("cliente_nombre").distinct().withColumn("_fa", folded(F.col("cliente_nombre")))
     ct = catalog.select("nombre_cliente").distinct().withColumn("_fb", folded(F.col("nombre_cliente")))
     # Both inputs are read several times below; store them once to cut their lineage.
@@ -214,6 +217,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint, so the lineage never grows and a lost executor recomputes one round.
     Rounds are bounded by the component diameter.
     """
+    shared_dir(edges.sparkSession)
     node = F.struct(F.col("valor_a").alias("valor"), F.col("tipo_a").alias("tipo"))
     other = F.struct(F.col("valor_b").alias("valor"), F.col("tipo_b").alias("tipo"))
     a = edges.where(F.col("valor_a").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from runlens.operators import quality
 from runlens.plans import model
-from runlens.session import new_work_dir
+from runlens.session import new_work_dir, shared_dir
 from runlens.sources import store
 from runlens.sources.csv_io import read_csv, write_csv
 
@@ -275,6 +275,7 @@ def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = No
     """
     from runlens.plans.jobs import Model
 
+    shared_dir(spark)
     m = Model(spark, folder)
     i = m.inputs
     base = out or new_work_dir(spark, "fact_merged")
@@ -301,6 +302,7 @@ def refresh_changed_months(after: DataFrame, before: DataFrame, candidate_ids: D
     from runlens.functions.timeparts import calendar_month, calendar_year
 
     spark = after.sparkSession
+    shared_dir(spark)
     cols = model.EXTRACT_COLUMNS
     ids = candidate_ids.select("id").distinct()
     changed = after.join(ids, "id", "left_semi").select(*cols).exceptAll(

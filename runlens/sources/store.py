@@ -98,6 +98,9 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
     gives the same table. Partitions without updated keys are left untouched.
     """
     spark = updates.sparkSession
+    from runlens.session import shared_dir
+
+    shared_dir(spark)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     kept_updates = updates.where(keep) if keep is not None else updates
     if not path_exists(spark, path):
