@@ -1,69 +1,25 @@
 """One job per published dataset.
 
 Each job takes a Spark session and the folder holding the input tables and returns a
-DataFrame. Jobs only compose plans; the caller decides when to act. Jobs whose purpose
-is to write (the fact, the published model, snapshots) write under the session's
-shared work folder and return the rows read back from what they wrote.
+DataFrame. Jobs here only compose plans (a few read a bounded list of months or tools
+first); the caller decides when to act. Jobs that store what they build (the fact, the
+published model, snapshots, merged runs) are in ``runlens.plans.publish``, and the
+streaming jobs in ``runlens.streaming.jobs``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import dashboards, expectations, quality
 from runlens.plans import model
+from runlens.plans.context import Model
 from runlens.sources.tables import Inputs
 
 
-class Model:
-    """The monitoring model over one input folder, built lazily and at most once."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.inputs = Inputs(spark, folder)
-
-    @cached_property
-    def clean_runs(self) -> DataFrame:
-        return model.ingest_run_log(self.inputs.bot_runs)
-
-    @cached_property
-    def staged(self) -> DataFrame:
-        i = self.inputs
-        return model.stage_runs(self.clean_runs, i.client_aliases, i.tax_registry)
-
-    @cached_property
-    def dim_clients(self) -> DataFrame:
-        return model.build_dim_clients(self.inputs.survey_clients)
-
-    @cached_property
-    def requirements(self) -> DataFrame:
-        return model.build_dim_requirements(self.inputs.survey_usage, self.inputs.survey_clients)
-
-    @cached_property
-    def fact(self) -> DataFrame:
-        return model.build_fact_runs(self.staged, self.inputs.process_rules, self.dim_clients)
-
-    @cached_property
-    def dim_tools(self) -> DataFrame:
-        return model.build_dim_tools(self.requirements, self.fact)
-
-    @cached_property
-    def dim_staff(self) -> DataFrame:
-        return model.build_dim_staff(self.inputs.staff_roster)
-
-    @cached_property
-    def periods(self) -> list[tuple[int, int]]:
-        return model.observed_periods(model.run_months(self.clean_runs))
-
-    @cached_property
-    def expected(self) -> DataFrame:
-        return model.build_fact_expected(self.requirements, self.fact, self.periods)
-
-
 # ------------------------------------------------------------------ model tables
 
 
@@ -355,24 +311,6 @@ def extract_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Jobs that store their results live in runlens.plans.publish; re-exported here.
-from runlens.plans.publish import (
-    export_model_csv,
-    extract_snapshot_rows,
-    fact_from_merged_runs,
-    merge_run_extract,
-    model_row_counts,
-    publish_quality_reports,
-    refresh_model,
-    write_fact_runs,
-)
-
-__all__ = [
-    "Model", "export_model_csv", "extract_snapshot_rows", "fact_from_merged_runs",
-    "merge_run_extract", "model_row_counts", "publish_quality_reports", "refresh_model",
-    "write_fact_runs",
-]
-
 
 # ------------------------------------------------------------------ ordered scans
 

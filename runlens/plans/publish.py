@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from runlens.operators import quality
 from runlens.plans import model
+from runlens.plans.context import Model
 from runlens.session import new_work_dir, shared_dir
 from runlens.sources import store
 from runlens.sources.csv_io import read_csv, write_csv
@@ -63,8 +64,6 @@ def write_fact(fact: DataFrame, path: str) -> DataFrame:
 
 def write_fact_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the run fact from the raw inputs and store it, partitioned by year and month."""
-    from runlens.plans.jobs import Model
-
     out = out or new_work_dir(spark, "fact_ejecuciones")
     return write_fact(Model(spark, folder).fact, out)
 
@@ -97,8 +96,6 @@ def publish_quality_reports(spark: SparkSession, folder: str, out: str | None =
 
     The run fact is built and stored once, and every report reads the stored copy.
     """
-    from runlens.plans.jobs import Model
-
     out = out or new_work_dir(spark, "reportes")
     m = Model(spark, folder)
     fact = write_fact(m.fact, f"{out}/_fact")
@@ -119,8 +116,6 @@ def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
     one version that is committed last; a failed refresh leaves the previous version
     as the readable one. Returns (tabla, filas) for the five model tables.
     """
-    from runlens.plans.jobs import Model
-
     out = out or new_work_dir(spark, "modelo")
     m = Model(spark, folder)
     staging = store.new_version()
@@ -143,8 +138,6 @@ def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
 
 def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five model tables, computed without storing them."""
-    from runlens.plans.jobs import Model
-
     m = Model(spark, folder)
     rows = [
         ("dim_clientes", m.dim_clients.count()),
@@ -161,8 +154,6 @@ def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_model_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the client dimension as CSV with BOM and read it back with declared types."""
-    from runlens.plans.jobs import Model
-
     out = out or new_work_dir(spark, "csv")
     write_csv(Model(spark, folder).dim_clients, f"{out}/dim_clientes")
     return read_csv(spark, f"{out}/dim_clientes", DIM_CLIENTS_SCHEMA)
@@ -234,8 +225,6 @@ def read_run_table(spark: SparkSession, path: str) -> DataFrame:
 def merge_run_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the run table from the log, upsert the database extract into it by id, and
     return the merged table (one row per id)."""
-    from runlens.plans.jobs import Model
-
     m = Model(spark, folder)
     path = out or f"{new_work_dir(spark, 'runs')}/runs"
     if not store.path_exists(spark, path):
@@ -273,8 +262,6 @@ def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = No
        only those (anio, mes) partitions of the fact are recomputed and overwritten.
     Returns the stored fact, which equals a full rebuild from the merged runs.
     """
-    from runlens.plans.jobs import Model
-
     shared_dir(spark)
     m = Model(spark, folder)
     i = m.inputs
@@ -356,8 +343,6 @@ def store_clean_log(spark: SparkSession, folder: str, out: str | None = None) ->
     The stored table replaces any earlier version under ``out`` as a whole; readers see
     the previous version until the new one is complete.
     """
-    from runlens.plans.jobs import Model
-
     base = out or new_work_dir(spark, "clean_log")
     store.overwrite_atomically(Model(spark, folder).clean_runs, base)
     return store.read_published(spark, base, "data", CLEAN_LOG_SCHEMA)
@@ -369,8 +354,6 @@ def store_quarantine(spark: SparkSession, folder: str, out: str | None = None) -
     The staged runs keep these rows, with null times; this table is for correction at
     the source.
     """
-    from runlens.plans.jobs import Model
-
     base = out or new_work_dir(spark, "quarantine")
     store.overwrite_atomically(quality.quarantine_bad_timestamps(Model(spark, folder).clean_runs), base)
     return store.read_published(spark, base, "data",

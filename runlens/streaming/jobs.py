@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.plans import model
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 from runlens.plans.publish import (
     FACT_SCHEMA,
     RUNS_SCHEMA,

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from runlens.plans import jobs
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 
 
 def test_distinct_clients_within_bounds(spark, sf01):

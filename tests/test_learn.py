@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators.learn import area_under_roc, monthly_volume_forecast, suggest_tools
 from runlens.plans import jobs
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 
 
 def test_failure_model_ranks_held_out_runs(spark, sf01):

@@ -6,7 +6,7 @@ import datetime as dt
 
 from runlens.operators import expectations
 from runlens.operators.measures import compliance, run_measures
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 
 FACT = ("id bigint, herramienta string, nombre_cliente_canonico string, estado_normalizado string, "
         "anio bigint, mes bigint, cuit_cliente string, username string, iniciado timestamp_ntz")

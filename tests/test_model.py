@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 
 
 def test_fact_keeps_every_run(spark, sf01):

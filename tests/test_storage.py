@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.compare import diff
 from runlens.plans import model, publish
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 from runlens.sources import store
 from runlens.sources.csv_io import read_csv, write_csv
 from runlens.sources.workbook import read_sheet, sheet_rows

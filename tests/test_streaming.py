@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runlens.compare import diff
 from runlens.operators import dashboards
 from runlens.plans import jobs
-from runlens.plans.jobs import Model
+from runlens.plans.context import Model
 from runlens.streaming import jobs as sj
 
 
