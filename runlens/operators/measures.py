@@ -27,7 +27,11 @@ STATUS = "estado_normalizado"
 
 
 def _predicate(column: str, wanted) -> Column:
+    """Filter on one column: a value, a list of values (None matches null), or any
+    boolean Column expression (negations, not-null, non-empty)."""
     c = F.col(column)
+    if isinstance(wanted, Column):
+        return wanted
     if isinstance(wanted, (list, tuple, set, frozenset)):
         values = list(wanted)
         nulls = None in values

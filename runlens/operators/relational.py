@@ -73,3 +73,16 @@ def value_distribution(df: DataFrame, column: str, n_name: str = "n", pct_name:
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` held by two or more rows, with the row count."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str], tag: str | None = None, value=None) -> DataFrame:
+    """Distinct rows of a projection, optionally tagged with a constant column."""
+    out = df.select(*columns).distinct()
+    return out.withColumn(tag, F.lit(value)) if tag else out
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | None = None) -> DataFrame:
+    """Sort by several keys with a direction each; nulls last; text in code-point order."""
+    ascending = ascending or [True] * len(keys)
+    order = [F.asc_nulls_last(k) if a else F.desc_nulls_last(k) for k, a in zip(keys, ascending)]
+    return df.orderBy(*order)

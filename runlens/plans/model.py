@@ -33,7 +33,7 @@ from runlens.functions.timeparts import (
     iso_week,
     parse_timestamp,
 )
-from runlens.operators.relational import keep_first
+from runlens.operators.relational import distinct_values, keep_first, sort_rows, union_with_precedence
 from runlens.sources.tables import RUN_LOG_COLUMNS
 
 TEXT_COLUMNS = [c for c, t in RUN_LOG_COLUMNS if t == "string"]
@@ -285,18 +285,15 @@ def build_dim_requirements(usage: DataFrame, clients: DataFrame) -> DataFrame:
 def build_dim_tools(requirements: DataFrame, fact: DataFrame) -> DataFrame:
     """Every surveyed tool (in scope) plus tools seen only in out-of-scope runs.
 
-    Expressed as one aggregation over the union: a tool's flag is true when any source
-    marks it true, so the survey wins. Sorted by flag descending, then name.
+    A union with precedence: on a name present in both, the survey's row wins. Sorted
+    by flag descending, then name in code-point order.
     """
-    surveyed = requirements.select("herramienta", F.lit(True).alias("en_relevamiento"))
-    outside = fact.where(~F.col("en_relevamiento")).select("herramienta", F.lit(False).alias("en_relevamiento"))
-    return (
-        surveyed.unionByName(outside)
-        .where(F.col("herramienta").isNotNull())
-        .groupBy("herramienta")
-        .agg(F.max("en_relevamiento").alias("en_relevamiento"))
-        .orderBy(F.desc("en_relevamiento"), F.asc("herramienta"))
-    )
+    surveyed = distinct_values(requirements.where(F.col("herramienta").isNotNull()), ["herramienta"],
+                               "en_relevamiento", True)
+    outside = distinct_values(fact.where(~F.col("en_relevamiento") & F.col("herramienta").isNotNull()),
+                              ["herramienta"], "en_relevamiento", False)
+    tools = union_with_precedence([surveyed, outside], ["herramienta"])
+    return sort_rows(tools, ["en_relevamiento", "herramienta"], [False, True])
 
 
 def build_dim_staff(staff: DataFrame) -> DataFrame:
