@@ -37,7 +37,7 @@ def failure_examples(fact: DataFrame) -> DataFrame:
     )
 
 
-def failure_risk(fact: DataFrame, split: _dt.datetime = _dt.datetime(2024, 9, 1), reg: float = 0.01) -> DataFrame:
+def failure_risk(fact: DataFrame, split: _dt.datetime = _dt.datetime(2024, 9, 1), reg: float = 0.1) -> DataFrame:
     """Train a logistic regression on runs before ``split`` and score every later run.
 
     Inputs known at start only: tool, process, user, client kind, hour and weekday,
