@@ -82,14 +82,15 @@ def tool_scorecard(fact: DataFrame) -> DataFrame:
 def client_scorecard(fact: DataFrame, k: int = 15) -> DataFrame:
     """The k named clients with most runs: volume, share of all runs, success rate, manager."""
     name = F.col("nombre_cliente_canonico")
-    named = fact.where(name.isNotNull() & (name != ""))
-    g = named.groupBy("nombre_cliente_canonico").agg(
+    # One aggregation over every row; the share's denominator is summed from it.
+    g_all = fact.groupBy("nombre_cliente_canonico").agg(
         total_runs().alias("total"),
         ok_runs().alias("exitosas"),
         F.min("gerente_responsable").alias("_gmin"),
         F.max("gerente_responsable").alias("_gmax"),
     )
-    all_rows = fact.select(total_runs()).scalar()
+    all_rows = g_all.select(F.sum("total")).scalar()
+    g = g_all.where(name.isNotNull() & (name != ""))
     return (
         g.orderBy(F.desc("total"), F.asc("nombre_cliente_canonico"))
         .limit(k)

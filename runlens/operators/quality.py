@@ -63,11 +63,10 @@ def quality_summary(fact: DataFrame, dim_clients: DataFrame, requirements: DataF
 
 def client_kind_coverage(fact: DataFrame) -> DataFrame:
     """Runs and rounded share of all runs per client kind."""
-    counts = fact.where(F.col("tipo_cliente").isNotNull()).groupBy("tipo_cliente").agg(
-        total_runs().alias("ejecuciones")
-    )
-    total = fact.select(total_runs()).scalar()
-    return counts.select(
+    # One aggregation over every row; the total is summed from it, not from a second pass.
+    counts = fact.groupBy("tipo_cliente").agg(total_runs().alias("ejecuciones"))
+    total = counts.select(F.sum("ejecuciones")).scalar()
+    return counts.where(F.col("tipo_cliente").isNotNull()).select(
         "tipo_cliente", "ejecuciones", pct_rounded(F.col("ejecuciones"), total).alias("porcentaje")
     )
 
