@@ -267,3 +267,46 @@ def negative_duration_runs(clean_runs: DataFrame) -> DataFrame:
     return neg.groupBy("proceso").agg(
         total_runs().alias("ejecuciones"), F.max(signed_seconds("f", "s")).alias("peor")
     )
+
+
+def error_remarks_terms(fact: DataFrame, top: int = 20, min_letters: int = 3) -> DataFrame:
+    """Most frequent words in the remarks of error runs, per tool.
+
+    Words are maximal runs of Unicode letters of the lower-cased remark; shorter words
+    are dropped. n counts occurrences, runs counts rows holding the word. The top words
+    per tool are kept with a row-number limit, which Spark applies before the shuffle.
+    """
+    from pyspark.sql import Window
+
+    rows = fact.where((F.col("estado_normalizado") == "Erroneo") & F.col("herramienta").isNotNull()
+                      & F.col("observaciones").isNotNull())
+    words = rows.select("herramienta", F.regexp_extract_all(F.lower("observaciones"), F.lit(r"\p{L}+"), 0)
+                        .alias("_w"))
+    words = words.select("herramienta", F.filter("_w", lambda w: F.length(w) >= min_letters).alias("_w"))
+    counted = words.select("herramienta", F.explode(F.array_distinct("_w")).alias("palabra"),
+                           F.col("_w").alias("_all"))
+    per_row = counted.select(
+        "herramienta", "palabra",
+        F.size(F.filter("_all", lambda w: w == F.col("palabra"))).alias("_k"))
+    g = per_row.groupBy("herramienta", "palabra").agg(
+        F.sum("_k").cast("bigint").alias("n"), F.count(F.lit(1)).alias("runs"))
+    rank = F.row_number().over(Window.partitionBy("herramienta").orderBy(F.desc("n"), F.asc("palabra")))
+    return g.withColumn("_r", rank).where(F.col("_r") <= top).drop("_r")
+
+
+def sample_error_runs(fact: DataFrame, seed: int = 42, per_tool: int = 20) -> DataFrame:
+    """Uniform random sample of error runs, up to ``per_tool`` per tool, repeatable by seed.
+
+    Each eligible run (one per id) gets a pseudo-random key from a 64-bit hash of its
+    id and the seed; the runs with the smallest keys per tool form a sample without
+    replacement in which every run is equally likely. The per-tool limit is applied
+    before the shuffle, so a tool holding most runs sends few rows.
+    """
+    from pyspark.sql import Window
+
+    runs = fact.where((F.col("estado_normalizado") == "Erroneo") & F.col("herramienta").isNotNull()) \
+        .dropDuplicates(["id"])
+    keyed = runs.withColumn("_key", F.xxhash64(F.col("id"), F.lit(seed)))
+    rank = F.row_number().over(Window.partitionBy("herramienta").orderBy("_key", "id"))
+    return keyed.withColumn("_r", rank).where(F.col("_r") <= per_tool).select(
+        "id", "herramienta", "proceso_original", "nombre_cliente_canonico", "observaciones")

@@ -467,3 +467,13 @@ def runs_by_service_line(spark: SparkSession, folder: str) -> DataFrame:
     m = Model(spark, folder)
     return run_measures(m.fact, ["Linea", "Sublinea", "anio", "mes"], dim_staff=m.dim_staff).select(
         "Linea", "Sublinea", "anio", "mes", "total", "exitosas", "erroneas", "tasa_exito", "clientes")
+
+
+def error_remarks_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty most frequent remark words of error runs per tool."""
+    return quality.error_remarks_terms(Model(spark, folder).fact)
+
+
+def sample_runs_for_review(spark: SparkSession, folder: str, semilla: int = 42) -> DataFrame:
+    """Random review sample of error runs: up to twenty per tool, repeatable by seed."""
+    return quality.sample_error_runs(Model(spark, folder).fact, semilla)
