@@ -56,3 +56,23 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared work folder for one job run."""
     return f"{shared_dir(spark)}/runlens/{name}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                     max_partitions: int = 100_000) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on a cluster.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of input, so the
+    largest aggregation or join stage spills little; adaptive execution then coalesces
+    small ones and splits skewed ones. Scan splits use the same target size.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        **RECOMMENDED,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -31,3 +31,13 @@ def test_lenient_table_leaves_out_missing_columns(spark):
     df = spark.createDataFrame([(1, 0, "x")], "id bigint, estado int, equipo string")
     out = conform(df, SCHEMAS["run_extract"], lenient=True)
     assert out.columns == ["id", "estado"]
+
+
+def test_cluster_settings_scale_with_input():
+    from runlens.session import cluster_settings
+
+    small = cluster_settings(10 * 1024 ** 3)
+    big = cluster_settings(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
