@@ -34,7 +34,8 @@ def clean_text(c: Column | str) -> Column:
     Null stays null; an all-blank value becomes ''. Idempotent.
     """
     collapsed = F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    # After collapsing, the only whitespace left at either end is one plain space.
+    return F.trim(collapsed)
 
 
 def strip_text(c: Column | str) -> Column:
