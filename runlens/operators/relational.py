@@ -22,9 +22,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     so the choice is deterministic.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
+    rest = [c for c in cols if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
     picked = df.groupBy(*keys).agg(F.min_by(row, F.col(order)).alias("_row"))
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    # Keys come straight from the grouping, so the optimizer knows they are unique and
+    # can drop a later outer join to this table when none of its columns are used.
+    return picked.select(*[F.col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in cols])
 
 
 def union_with_precedence(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
