@@ -37,9 +37,9 @@ def union_with_precedence(tables: Sequence[DataFrame], keys: Sequence[str]) -> D
     for t in tagged[1:]:
         merged = merged.unionByName(t)
     cols = [c for c in merged.columns if c != "_prio"]
-    row = F.struct(*[F.col(c) for c in cols])
+    row = F.struct(*[F.col(c) for c in cols if c not in keys])
     picked = merged.groupBy(*keys).agg(F.min_by(row, F.col("_prio")).alias("_row"))
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    return picked.select(*[F.col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in cols])
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
