@@ -79,11 +79,11 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
     """Read sheet ``sheet`` of every workbook in ``folder`` into the declared columns.
 
     Row 1 is the header (names compared after stripping); data rows keep their order
-    in ``_pos`` (0 for the first data row) and their file in ``_file``. Declared
+    in ``_row`` (0 for the first data row) and their file in ``_file``. Declared
     columns missing from a sheet are null; values are cast to the declared types.
     """
     names = [c for c, _ in columns]
-    out_schema = "_file string, _pos bigint, " + ", ".join(f"`{c}` string" for c in names)
+    out_schema = "_file string, _row bigint, " + ", ".join(f"`{c}` string" for c in names)
 
     def parse(batches):
         for pdf in batches:
@@ -95,13 +95,29 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[tuple
                 pos = {h: i for i, h in enumerate(header)}
                 recs = []
                 for k, r in enumerate(rows[1:]):
-                    rec = {"_file": path, "_pos": k}
+                    rec = {"_file": path, "_row": k}
                     for c in names:
                         j = pos.get(c)
                         rec[c] = r[j] if j is not None and j < len(r) else None
                     recs.append(rec)
-                yield pd.DataFrame(recs, columns=["_file", "_pos", *names])
+                yield pd.DataFrame(recs, columns=["_file", "_row", *names])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     raw = files.select("path", "content").mapInPandas(parse, out_schema)
-    return raw.select("_file", "_pos", *[F.col(c).cast(t).alias(c) for c, t in columns])
+    return raw.select("_file", "_row", *[_typed(F.col(c), t).alias(c) for c, t in columns])
+
+
+def _typed(c, spark_type: str):
+    """Cell text to the declared type. Spreadsheet numbers are stored as decimals, so an
+    integer column accepts '12' and '12.0' alike."""
+    if spark_type in ("tinyint", "smallint", "int", "bigint"):
+        return F.coalesce(c.try_cast(spark_type), c.try_cast("decimal(38,6)").cast(spark_type))
+    if spark_type == "boolean":
+        return F.when(F.upper(c).isin("TRUE", "1"), True).when(F.upper(c).isin("FALSE", "0"), False)
+    return c.cast(spark_type)
+
+
+def read_workbook_tables(spark: SparkSession, folder: str,
+                         tables: dict[str, list[tuple[str, str]]]) -> dict[str, DataFrame]:
+    """Read several sheets (one per table, named like the table) from a folder of workbooks."""
+    return {name: read_sheet(spark, folder, name, columns) for name, columns in tables.items()}

@@ -110,7 +110,7 @@ def test_read_sheet_types_and_positions(spark):
     with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
         fh.write(_workbook_with_shared_strings())
     got = read_sheet(spark, folder, "Runs", [("id", "bigint"), ("cliente", "string"), ("otro", "string")])
-    rows = sorted((r._pos, r.id, r.cliente, r.otro) for r in got.collect())
+    rows = sorted((r._row, r.id, r.cliente, r.otro) for r in got.collect())
     assert rows == [(0, 7, "Ñandú SA", None), (1, None, "x", None)]
 
 
