@@ -18,7 +18,6 @@ JOB_FOR = {
     "ingest_run_log": "store_clean_log",
     "quarantine_bad_timestamps": "store_quarantine",
     "merge_run_extract": "merge_run_extract_rows",
-    "extract_snapshot": "extract_snapshot_rows",
     "refresh_model": "model_row_counts",
 }
 
