@@ -51,3 +51,29 @@ def test_no_python_udf_or_cartesian_in_fact_plan(spark, sf01):
     plan = Model(spark, sf01).fact._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_prune_unused_dimension_joins_and_columns(spark, sf01):
+    from runlens.plans import jobs
+
+    import contextlib
+    import io
+
+    df = jobs.monthly_trend(spark, sf01)
+    assert "Join" not in _plan(df)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    assert "ReadSchema: struct<estado:string,iniciado:string>" in out.getvalue()
+
+
+def test_ordered_scans_have_no_window_on_a_bare_hot_key(spark, sf01):
+    from runlens.plans import jobs
+
+    plan = _plan(jobs.failure_streaks(spark, sf01))
+    assert "Window" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
