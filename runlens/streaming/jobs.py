@@ -70,9 +70,14 @@ def stream_fact(spark: SparkSession, folder: str, stream: DataFrame) -> DataFram
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
-    if (trigger or {"availableNow": True}).get("availableNow"):
+    """Start the query; with ``availableNow`` wait for it to finish, otherwise wait until
+    what has arrived is processed and leave it running."""
+    trigger = trigger or {"availableNow": True}
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow"):
         q.awaitTermination()
+    else:
+        q.processAllAvailable()
     return q
 
 
