@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.session import new_work_dir, shared_dir
@@ -69,3 +70,16 @@ def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.types import StructType
 
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def row_id(docs: DataFrame) -> Column:
+    """A number for each row that stays the same whenever the table is read again.
+
+    Rows of Parquet files are known by their file and place in it; other tables are numbered in
+    the order of their partitions.
+    """
+    try:
+        docs.select("_metadata.file_path", "_metadata.row_index").schema
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
