@@ -139,14 +139,18 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
 
     ``lang_pred`` is the language with most letters, ``und`` for null texts and texts without a
     letter; ``score`` is its share of the letters times its probability against the others.
-    A model without languages gives ``und`` throughout.
+    A model without languages gives null to texts with a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES rows
 
     def rows(texts) -> Iterator[tuple]:
         m = shared.value
         for doc_id, raw in texts:
-            spans, letters, score = m.spans(raw.decode()) if raw and m.languages else ([], [], [])
+            text = (raw or b"").decode()
+            if not m.languages and any(map(str.isalpha, text)):
+                yield doc_id, None, 0.0, []
+                continue
+            spans, letters, score = m.spans(text)
             if not spans:
                 yield doc_id, "und", 0.0, []
                 continue

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runlens.llm.tables import checkpointed, read, stored
 
 MAX_BYTES = 64 * 1024 * 1024
+SHARD_FOLDER = "hash_prefix"
 BITS = 12  # of the hash that one pass over the rows looks at
 
 
@@ -47,11 +48,12 @@ def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         depth = bits
 
 
-def _hashed(docs: DataFrame, *columns: str) -> DataFrame:
-    """Rows with a number, their size and a hash; the number keeps repeated keys apart."""
-    row = F.monotonically_increasing_id()
-    return docs.select(row.alias("row"), *columns, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias(
-        "n_bytes")).withColumn("hash", F.xxhash64("row", "doc_id"))
+def _hashed(docs: DataFrame, kept: Column) -> DataFrame:
+    """Rows with a number, their size and the number's hash, which keeps repeated keys apart."""
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"), kept.alias("kept"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")).withColumn(
+        "hash", F.xxhash64("row", F.lit(1)))
 
 
 def shard(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -60,17 +62,17 @@ def shard(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     The bytes are those of the text in UTF-8; null texts have none. Rows that share a doc_id, or
     are repeated whole, are spread like any others. An empty table has no shards.
     """
-    rows = checkpointed(_hashed(docs, "doc_id"))
-    return rows.join(directory(rows.drop("doc_id"), max_bytes), "row").select(
-        "doc_id", "n_bytes", "shard", "shard_bytes")
+    rows = checkpointed(_hashed(docs, F.col("doc_id")))
+    return rows.join(directory(rows.drop("kept"), max_bytes), "row").select(
+        F.col("kept").alias("doc_id"), "n_bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_BYTES) -> None:
     """Write the rows with all their columns to ``path``, one Parquet folder and file per shard."""
-    rows = stored(_hashed(docs, *docs.columns), "sharding")
+    rows = stored(_hashed(docs, F.struct(*docs.columns)), "sharding")
     shards = directory(rows.select("row", "hash", "n_bytes"), max_bytes).select("row", "shard")
-    rows.join(shards, "row").select(*docs.columns, F.concat(F.lit("b"), "shard").alias("shard")).repartition(
-        "shard").write.partitionBy("shard").parquet(path)
+    rows.join(shards, "row").select("kept.*", F.concat(F.lit("b"), "shard").alias(SHARD_FOLDER)).repartition(
+        SHARD_FOLDER).write.partitionBy(SHARD_FOLDER).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
