@@ -33,5 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = small.union(least).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.toDF("node", "component")
+            return edges.union(edges.select("v", "v").distinct()).toDF("node", "component")
         before = now
