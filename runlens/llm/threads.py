@@ -105,11 +105,12 @@ def _parents(parsed: DataFrame) -> DataFrame:
 def _roots(parents: DataFrame) -> DataFrame:
     """First message and depth of every reply; each round doubles the distance looked up."""
     at = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
+    moving = at
     while True:
         up = at.select(F.col("message_id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        at = checkpointed(at.join(up, "root", "left").select(
-            "message_id", "parent_id", F.coalesce("above", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved")))
-        if at.where("moved").isEmpty():
-            return at.drop("moved")
-        at = at.drop("moved")
+        moved = checkpointed(moving.join(up, "root").select(
+            "message_id", "parent_id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth")))
+        if moved.isEmpty():
+            return at
+        at = checkpointed(at.join(moved.select("message_id"), "message_id", "left_anti").union(moved))
+        moving = moved
