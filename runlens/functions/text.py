@@ -20,8 +20,8 @@ EMPTY_CLIENT_TOKENS = ("no definido", "nan")
 YES_TOKENS = ("SI",)
 
 # Accented letters folded to their base letter when building loose match keys.
-ACCENTED = "áéíóúüñÁÉÍÓÚÜÑàèìòùÀÈÌÒÙâêîôûÂÊÎÔÛ"
-UNACCENTED = "aeiouunAEIOUUNaeiouAEIOUaeiouAEIOU"
+ACCENTED = "áéíóúüñÁÉÍÓÚÜÑàèìòùÀÈÌÒÙâêîôûÂÊÎÔÛäëïöãõåçÄËÏÖÃÕÅÇ"
+UNACCENTED = "aeiouunAEIOUUNaeiouAEIOUaeiouAEIOUaeioaoacAEIOAOAC"
 
 
 def _col(c: Column | str) -> Column:

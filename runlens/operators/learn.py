@@ -75,18 +75,17 @@ def area_under_roc(scored: DataFrame) -> float:
     return float(ev.evaluate(scored.withColumn("real", F.col("real").cast("double"))))
 
 
-def monthly_volume_forecast(fact: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's run volume per tool from a least-squares trend over recent months.
+def monthly_volume_forecast(fact: DataFrame) -> DataFrame:
+    """Next month's run volume per tool from a least-squares trend over all months.
 
-    Per tool, runs per calendar month over the last ``history_months`` months up to the
-    data's last month (months without runs count as 0) are fitted with a straight line
+    Per tool, runs per calendar month from the data's first month to its last (months without runs count as 0) are fitted with a straight line
     by closed-form sums; the forecast is the line at the next month, never below 0.
     """
     runs = fact.where(F.col("anio").isNotNull() & F.col("mes").isNotNull() & F.col("herramienta").isNotNull())
     monthly = runs.groupBy("herramienta", (F.col("anio") * 12 + F.col("mes") - 1).alias("t")).agg(
         F.count(F.lit(1)).alias("y"))
     last = monthly.select(F.max("t")).scalar()
-    first = last - F.lit(history_months - 1)
+    first = monthly.select(F.min("t")).scalar()
     tools = monthly.select("herramienta").distinct()
     grid = tools.select("herramienta", F.explode(F.sequence(first, last)).alias("t"))
     series = grid.join(monthly, ["herramienta", "t"], "left").select(
@@ -105,7 +104,7 @@ def monthly_volume_forecast(fact: DataFrame, history_months: int = 12) -> DataFr
         "herramienta",
         F.floor(nxt / 12).cast("bigint").alias("anio"),
         (nxt % 12 + 1).cast("bigint").alias("mes"),
-        F.greatest(intercept + slope * F.lit(float(history_months)), F.lit(0.0)).alias("pronostico"),
+        F.greatest(intercept + slope * (nxt - first), F.lit(0.0)).alias("pronostico"),
         slope.alias("tendencia"),
         F.col("ultimo").cast("bigint").alias("ultimo"),
     )

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.session import shared_dir
-
 from runlens.functions.text import clean_text, fold_accents, is_placeholder_id
+from runlens.operators.components import connected_components
+from runlens.session import shared_dir
 
 
 def word_prefix_key(c, n_words: int):
@@ -209,35 +209,14 @@ def entity_edges(clients: DataFrame, registry: DataFrame, aliases: DataFrame, st
     ).where(F.col("valor_a").isNotNull() | F.col("valor_b").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Connected components by iterated minimum-label propagation until nothing changes.
+def cluster_entities(edges: DataFrame) -> DataFrame:
+    """Groups of linked names and tax IDs; a group's label is its smallest value.
 
-    Nodes are (tipo, valor); the label of a component is its smallest (valor, tipo).
-    Each round is one join and one aggregation whose result is written as a reliable
-    checkpoint, so the lineage never grows and a lost executor recomputes one round.
-    Rounds are bounded by the component diameter.
+    Nodes are (tipo, valor). A node that no link mentions is a group of its own.
     """
-    shared_dir(edges.sparkSession)
-    node = F.struct(F.col("valor_a").alias("valor"), F.col("tipo_a").alias("tipo"))
-    other = F.struct(F.col("valor_b").alias("valor"), F.col("tipo_b").alias("tipo"))
-    a = edges.where(F.col("valor_a").isNotNull())
-    b = edges.where(F.col("valor_b").isNotNull())
-    both = edges.where(F.col("valor_a").isNotNull() & F.col("valor_b").isNotNull())
-    nodes = a.select(node.alias("n")).union(
-        b.select(F.struct(F.col("valor_b").alias("valor"), F.col("tipo_b").alias("tipo")).alias("n"))).distinct()
-    links = both.select(node.alias("src"), other.alias("dst"))
-    links = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select("n", F.col("n").alias("label")).checkpoint(eager=True)
-    while True:
-        offered = links.join(labels.select(F.col("n").alias("src"), "label"), "src").select(
-            F.col("dst").alias("n"), "label")
-        new = labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.select("n", F.col("label").alias("_old")), "n").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("n.tipo").alias("tipo"), F.col("n.valor").alias("valor"),
-                         F.col("label.valor").alias("grupo"))
+    a, b = (F.when(F.col(f"valor_{side}").isNotNull(), F.struct(
+        F.col(f"valor_{side}").alias("valor"), F.col(f"tipo_{side}").alias("tipo"))) for side in "ab")
+    ends = edges.select(a.alias("a"), b.alias("b"))
+    nodes = ends.select(F.explode(F.array_compact(F.array("a", "b"))).alias("node")).distinct()
+    return nodes.join(connected_components(ends), "node", "left").select(
+        "node.tipo", "node.valor", F.coalesce("component", "node")["valor"].alias("grupo"))

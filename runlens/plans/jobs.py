@@ -417,14 +417,14 @@ def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Name variants and tax IDs of one company grouped by following shared links."""
-    from runlens.operators.resolve import connected_components, entity_edges
+    from runlens.operators.resolve import cluster_entities, entity_edges
     from runlens.session import shared_dir
 
     shared_dir(spark)
     m = Model(spark, folder)
     i = m.inputs
     edges = entity_edges(i.survey_clients, i.tax_registry, i.client_aliases, m.staged)
-    return connected_components(edges)
+    return cluster_entities(edges)
 
 
 # ------------------------------------------------------------------ learned helpers

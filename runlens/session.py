@@ -49,7 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     d = tempfile.mkdtemp(prefix="runlens-")
     spark.sparkContext.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 

@@ -122,7 +122,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
     for c in partition_cols:
         e = current[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
-    in_touched = current.join(F.broadcast(touched), cond, "left_semi")
+    in_touched = current.join(touched, cond, "left_semi")
     upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
     key_cond = None
     for k in keys:

@@ -183,6 +183,11 @@ def stream_daily_client_runs(spark: SparkSession, folder: str, out: str | None =
     return spark.read.schema(schema).parquet(target).drop("mes_fecha")
 
 
+def _clock_hour(c: str):
+    """The full hour of a naive timestamp, whatever the session's time zone and its clock changes."""
+    return F.expr(f"{c} - make_dt_interval(0, 0, minute({c}), extract(second from {c}))")
+
+
 def stream_error_alerts(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
                         min_runs: int = 10, min_error_share: float = 0.5) -> DataFrame:
@@ -198,7 +203,7 @@ def stream_error_alerts(spark: SparkSession, folder: str, out: str | None = None
     runs = read_stream(spark, _source(folder, "bot_runs", source), "bot_runs", max_files_per_trigger)
     fact = stream_fact(spark, folder, runs.dropDuplicates(["id"]))
     hours = fact.where(F.col("iniciado").isNotNull() & F.col("herramienta").isNotNull()).groupBy(
-        "herramienta", F.date_trunc("hour", "iniciado").cast("timestamp_ntz").alias("hora_inicio")
+        "herramienta", _clock_hour("iniciado").alias("hora_inicio")
     ).agg(F.count(F.lit(1)).alias("total"),
           F.count_if(F.col("estado_normalizado") == "Erroneo").alias("erroneas"))
     target = f"{out}/alerts"

@@ -25,8 +25,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="runlens-tests-"))
+    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="runlens-tests-"))
     configure(s)
     s.sparkContext.setLogLevel("ERROR")
     yield s

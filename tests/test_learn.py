@@ -19,18 +19,19 @@ def test_failure_model_ranks_held_out_runs(spark, sf01):
 
 def test_forecast_matches_least_squares(spark, sf01):
     fact = Model(spark, sf01).fact
-    got = {r.herramienta: r for r in monthly_volume_forecast(fact, 12).collect()}
+    got = {r.herramienta: r for r in monthly_volume_forecast(fact).collect()}
     monthly = fact.where("anio IS NOT NULL AND mes IS NOT NULL AND herramienta IS NOT NULL").groupBy(
         "herramienta", "anio", "mes").count().collect()
     last = max(r.anio * 12 + r.mes - 1 for r in monthly)
+    first = min(r.anio * 12 + r.mes - 1 for r in monthly)
     series = {}
     for r in monthly:
         series.setdefault(r.herramienta, {})[r.anio * 12 + r.mes - 1] = r["count"]
     for tool, by_t in series.items():
-        ts = list(range(last - 11, last + 1))
+        ts = list(range(first, last + 1))
         y = np.array([by_t.get(t, 0) for t in ts], dtype=float)
-        slope, intercept = np.polyfit(np.arange(12, dtype=float), y, 1)
-        want = max(intercept + slope * 12, 0.0)
+        slope, intercept = np.polyfit(np.arange(len(ts), dtype=float), y, 1)
+        want = max(intercept + slope * len(ts), 0.0)
         assert abs(got[tool].pronostico - want) < 1e-6
         assert (got[tool].anio, got[tool].mes) == ((last + 1) // 12, (last + 1) % 12 + 1)
 
