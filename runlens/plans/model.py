@@ -12,6 +12,8 @@ a sort-merge join with skewed partitions split.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,6 @@ FACT_COLUMNS = [
 
 EXPECTED_COLUMNS = ["cuit", "nombre_cliente", "herramienta", "anio", "mes", "ejecuciones_esperadas"]
 
-# Upper bound on distinct calendar months the expected grid may span (two centuries).
-MAX_PERIODS = 2400
-
 
 # ---------------------------------------------------------------- run log
 
@@ -315,16 +314,13 @@ def observed_periods(fact: DataFrame) -> list[tuple[int, int]]:
     """Sorted distinct (anio, mes) with both present, whatever the run status.
 
     The distinct months are bounded by the calendar domain of timestamps (twelve per
-    year), so collecting them is safe at any data size; the grid size is then checked.
+    year), so collecting them is safe at any data size.
     ``fact`` may be any frame with anio and mes, such as ``run_months(clean_runs)``,
     which reads one column only.
     """
     months = fact.select("anio", "mes").distinct().collect()
-    rows = sorted((int(r["anio"]), int(r["mes"])) for r in months
+    return sorted((int(r["anio"]), int(r["mes"])) for r in months
                   if r["anio"] is not None and r["mes"] is not None)
-    if len(rows) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} distinct months in the run fact")
-    return rows
 
 
 def run_months(clean_runs: DataFrame) -> DataFrame:
@@ -339,11 +335,9 @@ def run_months(clean_runs: DataFrame) -> DataFrame:
 
 def expand_over_periods(obligations: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
     """Every obligation row times every period, as a narrow explode (no join, no shuffle)."""
-    grid = F.array(
-        *[F.struct(F.lit(a).cast("bigint").alias("anio"), F.lit(m).cast("bigint").alias("mes")) for a, m in periods]
-    )
-    if not periods:
-        grid = F.array().cast("array<struct<anio:bigint,mes:bigint>>")
+    # One text literal keeps the plan small however many months hand-typed dates bring.
+    grid = F.from_json(F.lit(json.dumps([{"anio": a, "mes": m} for a, m in periods])),
+                       "array<struct<anio:bigint,mes:bigint>>")
     return obligations.withColumn("_p", F.explode(grid)).select(
         "*", F.col("_p.anio").alias("anio"), F.col("_p.mes").alias("mes")
     ).drop("_p")

@@ -315,7 +315,7 @@ def refresh_changed_months(after: DataFrame, before: DataFrame, candidate_ids: D
         emptied = months.join(
             present, months["anio"].eqNullSafe(present["_a"]) & months["mes"].eqNullSafe(present["_m"]), "left_anti"
         )
-        for r in emptied.take(model.MAX_PERIODS):
+        for r in emptied.collect():
             _drop_partition(spark, fact_path, r["anio"], r["mes"])
 
 

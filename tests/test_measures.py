@@ -80,3 +80,14 @@ def test_expected_grid_months_and_missing_calendar(spark):
     grid = model.build_fact_expected(req, zero)
     assert grid.count() == 6
     assert grid.where("anio = 0 AND mes = 0").count() == 2
+
+
+def test_expected_grid_spans_any_number_of_months(spark):
+    from runlens.plans import model
+
+    pairs = spark.createDataFrame([("a",), ("b",)], "client string")
+    months = [(year, month) for year in range(1700, 2000) for month in range(1, 13)]
+    grid = model.expand_over_periods(pairs, months)
+    assert grid.count() == 2 * 3600
+    assert grid.agg({"anio": "min"}).first()[0] == 1700
+    assert model.expand_over_periods(pairs, []).count() == 0
