@@ -8,6 +8,7 @@ shared work folder) and returns the rows read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,15 @@ FACT_SCHEMA = (
     "anio bigint, mes bigint, semana bigint"
 )
 
+FACT_PARTITIONS = ["anio", "mes"]
+
 RUNS_SCHEMA = (
     "id bigint, username string, proceso string, estado string, iniciado timestamp_ntz, "
     "finalizado timestamp_ntz, cliente string, items_count string, observaciones string"
 )
 
+STORED_RUNS_SCHEMA = RUNS_SCHEMA + ", id_rango bigint"
+
 DIM_CLIENTS_SCHEMA = StructType([
     StructField("ID_Cliente", LongType()),
     StructField("cuit", StringType()),
@@ -58,7 +63,8 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Store the run fact partitioned by year and month and return it read back."""
-    fact.write.mode("errorifexists").partitionBy("anio", "mes").parquet(path)
+    (fact.hint("rebalance", F.col("anio"), F.col("mes"))  # few files a month, large months in pieces
+     .write.mode("errorifexists").partitionBy("anio", "mes").parquet(path))
     return read_fact(fact.sparkSession, path)
 
 
@@ -205,7 +211,8 @@ def init_run_table(clean_runs: DataFrame, path: str) -> None:
     runs = clean_runs.dropDuplicates(["id"]).withColumns(
         {"iniciado": parse_timestamp("iniciado"), "finalizado": parse_timestamp("finalizado")}
     )
-    _with_id_range(runs.select(*model.EXTRACT_COLUMNS)).write.partitionBy("id_rango").parquet(path)
+    store.replace_partitions(_with_id_range(runs.select(*model.EXTRACT_COLUMNS)), None, path,
+                             ["id_rango"], STORED_RUNS_SCHEMA)
 
 
 def upsert_extract(extract: DataFrame, path: str) -> None:
@@ -215,11 +222,11 @@ def upsert_extract(extract: DataFrame, path: str) -> None:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None))
     rows = _with_id_range(rows.select(*model.EXTRACT_COLUMNS)).dropDuplicates(["id"])
-    store.upsert_partitions(rows, path, ["id"], ["id_rango"], RUNS_SCHEMA + ", id_rango bigint")
+    store.upsert_partitions(rows, path, ["id"], ["id_rango"], STORED_RUNS_SCHEMA)
 
 
 def read_run_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RUNS_SCHEMA + ", id_rango bigint").parquet(path).select(*model.EXTRACT_COLUMNS)
+    return store.read_partitions(spark, path, STORED_RUNS_SCHEMA).select(*model.EXTRACT_COLUMNS)
 
 
 def merge_run_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -227,7 +234,7 @@ def merge_run_extract(spark: SparkSession, folder: str, out: str | None = None)
     return the merged table (one row per id)."""
     m = Model(spark, folder)
     path = out or f"{new_work_dir(spark, 'runs')}/runs"
-    if not store.path_exists(spark, path):
+    if not store.is_stored(spark, path):
         init_run_table(m.clean_runs, path)
     upsert_extract(m.inputs.run_extract, path)
     return read_run_table(spark, path)
@@ -253,79 +260,51 @@ def _clean(c: str):
 
 
 def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rebuild the stored fact after the extract upsert, rewriting only changed months.
-
-    1. The run table is stored from the log and its fact written, partitioned by year
-       and month.
-    2. The extract is upserted into the run table.
-    3. The ids whose row changed or is new are found, and their old and new months;
-       only those (anio, mes) partitions of the fact are recomputed and overwritten.
-    Returns the stored fact, which equals a full rebuild from the merged runs.
+    """Bring the stored fact up to date with the extract, rewriting only changed months.
+
+    The first call under ``out`` stores the run table from the log and its whole fact; later
+    calls go on from what is stored. The extract is upserted into the run table, then the
+    months in which an upserted run has another fact row than the stored one are rebuilt. A
+    call that stopped halfway is made good by the next. Returns the stored fact, which equals a
+    full rebuild from the merged runs.
     """
-    shared_dir(spark)
     m = Model(spark, folder)
     i = m.inputs
     base = out or new_work_dir(spark, "fact_merged")
     runs_path, fact_path = f"{base}/runs", f"{base}/fact"
-    init_run_table(m.clean_runs, runs_path)
-    before = read_run_table(spark, runs_path)
-    write_fact(fact_rows_for_runs(before, i.client_aliases, i.tax_registry, i.process_rules, m.dim_clients),
-               fact_path)
-    before = before.checkpoint(eager=True)
+
+    def rows(runs: DataFrame) -> DataFrame:
+        return fact_rows_for_runs(runs, i.client_aliases, i.tax_registry, i.process_rules, m.dim_clients)
+
+    if not store.is_stored(spark, runs_path):
+        init_run_table(m.clean_runs, runs_path)
+    if not store.is_stored(spark, fact_path):
+        store.replace_partitions(rows(read_run_table(spark, runs_path)), None, fact_path, FACT_PARTITIONS, FACT_SCHEMA)
     upsert_extract(i.run_extract, runs_path)
-    after = read_run_table(spark, runs_path)
-    refresh_changed_months(after, before, i.run_extract.select("id"), fact_path, i, m.dim_clients,
-                           fact_made_here=True)
-    return read_fact(spark, fact_path)
+    refresh_changed_months(read_run_table(spark, runs_path), i.run_extract.select("id"), fact_path, rows)
+    return store.read_partitions(spark, fact_path, FACT_SCHEMA).select(*model.FACT_COLUMNS)
 
 
-def refresh_changed_months(after: DataFrame, before: DataFrame, candidate_ids: DataFrame, fact_path: str,
-                           inputs, dim_clients: DataFrame, fact_made_here: bool = False) -> None:
-    """Overwrite only the fact partitions whose months hold changed or new runs.
+def refresh_changed_months(runs: DataFrame, upserted: DataFrame, fact_path: str,
+                           rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Rebuild the fact's months in which upserted runs are new, changed, or no longer present.
 
-    Only ids in ``candidate_ids`` (the upserted ones) can have changed, so the
-    comparison of old and new rows is limited to them.
+    ``rows`` turns runs into fact rows. Fact rows of the upserted ids are compared with the
+    stored ones, whatever happened since these were written.
     """
     from runlens.functions.timeparts import calendar_month, calendar_year
 
-    spark = after.sparkSession
+    spark = runs.sparkSession
     shared_dir(spark)
-    cols = model.EXTRACT_COLUMNS
-    ids = candidate_ids.select("id").distinct()
-    changed = after.join(ids, "id", "left_semi").select(*cols).exceptAll(
-        before.join(ids, "id", "left_semi").select(*cols))
-    old_months = before.join(changed.select("id"), "id", "left_semi").select(
-        calendar_year("iniciado").alias("anio"), calendar_month("iniciado").alias("mes"))
-    new_months = changed.select(calendar_year("iniciado").alias("anio"), calendar_month("iniciado").alias("mes"))
-    months = old_months.unionByName(new_months).distinct()
-    runs_in_months = after.join(
-        F.broadcast(months),
-        calendar_year(after["iniciado"]).eqNullSafe(months["anio"])
-        & calendar_month(after["iniciado"]).eqNullSafe(months["mes"]),
-        "left_semi",
-    )
-    fresh = fact_rows_for_runs(runs_in_months, inputs.client_aliases, inputs.tax_registry,
-                               inputs.process_rules, dim_clients).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("anio", "mes").parquet(fact_path))
-    if fact_made_here:
-        # A month whose runs all moved elsewhere has no new rows to overwrite it with;
-        # its partition folder (written earlier in this same job) is removed instead.
-        present = fresh.select(F.col("anio").alias("_a"), F.col("mes").alias("_m")).distinct()
-        emptied = months.join(
-            present, months["anio"].eqNullSafe(present["_a"]) & months["mes"].eqNullSafe(present["_m"]), "left_anti"
-        )
-        for r in emptied.collect():
-            _drop_partition(spark, fact_path, r["anio"], r["mes"])
-
-
-def _drop_partition(spark: SparkSession, path: str, anio, mes) -> None:
-    def part(name, v):
-        return f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
-
-    fs, p = store._fs(spark, f"{path}/{part('anio', anio)}/{part('mes', mes)}")
-    if fs.exists(p):
-        fs.delete(p, True)
+    ids = upserted.distinct()
+    new = rows(runs.join(ids, "id", "left_semi")).select(*model.FACT_COLUMNS)
+    old = store.read_partitions(spark, fact_path, FACT_SCHEMA).join(ids, "id", "left_semi").select(*model.FACT_COLUMNS)
+    months = new.exceptAll(old).union(old.exceptAll(new)).select(*FACT_PARTITIONS).distinct().checkpoint()
+    if months.isEmpty():
+        return
+    in_months = runs.join(months, calendar_year(runs["iniciado"]).eqNullSafe(months["anio"])
+                          & calendar_month(runs["iniciado"]).eqNullSafe(months["mes"]), "left_semi")
+    store.replace_partitions(rows(in_months), months, fact_path, FACT_PARTITIONS, FACT_SCHEMA)
 
 
 # ------------------------------------------------------------------ cleaned log and quarantine

@@ -4,9 +4,11 @@ Publishing writes every table of a set under a new version folder and commits th
 by writing its manifest last. Readers only see versions whose manifest completed, so a
 failed or half-written refresh leaves the earlier set readable.
 
-Upserts rewrite only the partitions that hold changed keys: the new content of those
-partitions is computed, checkpointed to the shared folder (cutting the lineage back to
-the files being replaced) and written with dynamic partition overwrite.
+Upserts rewrite only the partitions that hold changed keys. Their new content goes into
+folders of a new version beside the old ones; a list of each partition's current folder,
+written last, commits it. No file is ever overwritten, so a write that stops halfway
+changes nothing for readers and can simply be repeated. Superseded folders stay until
+the operator of the table deletes them.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
@@ -99,39 +102,80 @@ def overwrite_atomically(df: DataFrame, base: str) -> str:
     return version
 
 
+def _latest_commit(spark: SparkSession, path: str) -> str | None:
+    done = [c for c in list_dirs(spark, f"{path}/commits") if path_exists(spark, f"{path}/commits/{c}/_SUCCESS")]
+    return done[-1] if done else None
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table has been written to its end at least once."""
+    return _latest_commit(spark, path) is not None
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the committed state of a partitioned table; later commits don't change this DataFrame.
+
+    The driver holds one folder name per partition, fewer than the file names that any scan lists.
+    """
+    commit = _latest_commit(spark, path)
+    if commit is None:
+        raise FileNotFoundError(f"no committed table under {path}")
+    folders = [r.folder for r in spark.read.parquet(f"{path}/commits/{commit}").select("folder").collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    data = f"{path}/data"
+    columns = spark.createDataFrame([], schema).columns
+    return (spark.read.schema(f"{schema}, version string").option("basePath", data)
+            .parquet(*[f"{data}/{f}" for f in folders]).select(*columns))
+
+
+def replace_partitions(content: DataFrame, touched: DataFrame | None, path: str,
+                       partition_cols: Sequence[str], schema: str) -> None:
+    """Commit ``content`` as the whole new content of the ``touched`` partitions.
+
+    ``touched`` holds partition column values; those without rows in ``content`` become empty.
+    None replaces the whole table. Rows are gathered by partition before the write, in pieces of
+    bounded size, so a partition gets few files and a large one doesn't end in one task.
+    Partition values must be numbers, dates or plain words. One writer at a time.
+    """
+    spark = content.sparkSession
+    before = _latest_commit(spark, path)
+    number = int(before.split("-")[0]) + 1 if before else 1
+    version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+    data = f"{path}/data"
+    written = f"{data}/version={version}"
+    columns = spark.createDataFrame([], schema).columns
+    (content.select(*columns).hint("rebalance", *[F.col(c) for c in partition_cols])
+     .write.partitionBy(*partition_cols).parquet(written))
+    folder = F.regexp_extract("_metadata.file_path", "/(version=.*)/[^/]*$", 1).alias("folder")
+    current = spark.read.schema(schema).parquet(written).select(*partition_cols, folder).distinct()
+    if before and touched is not None:
+        listed = spark.read.schema(current.schema).parquet(f"{path}/commits/{before}")
+        gone = touched.select(*[F.col(c).alias(f"_t_{c}") for c in partition_cols]).distinct()
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_cols))
+        current = current.union(listed.join(gone, same, "left_anti"))
+    current.coalesce(1).write.parquet(f"{path}/commits/{version}")
+
+
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
                       partition_cols: Sequence[str], schema: str, keep=None) -> None:
-    """Replace or add rows by key in a partitioned Parquet table, rewriting touched partitions.
+    """Replace or add rows by key in a partitioned table, rewriting touched partitions.
 
     ``updates`` must hold one row per key and carry the partition columns. An updated
     key whose new row fails ``keep`` is removed instead. Applying the same updates again
     gives the same table. Partitions without updated keys are left untouched.
     """
     spark = updates.sparkSession
-    from runlens.session import shared_dir
-
-    shared_dir(spark)
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     kept_updates = updates.where(keep) if keep is not None else updates
-    if not path_exists(spark, path):
-        kept_updates.select(*columns).write.partitionBy(*partition_cols).parquet(path)
+    if not is_stored(spark, path):
+        replace_partitions(kept_updates, None, path, partition_cols, schema)
         return
-    current = spark.read.schema(schema).parquet(path)
-    touched = updates.select(*partition_cols).distinct()
-    cond = None
-    for c in partition_cols:
-        e = current[c].eqNullSafe(touched[c])
-        cond = e if cond is None else cond & e
-    in_touched = current.join(touched, cond, "left_semi")
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    key_cond = None
-    for k in keys:
-        e = in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"])
-        key_cond = e if key_cond is None else key_cond & e
-    kept = in_touched.join(upd_keys, key_cond, "left_anti")
-    new_content = kept.unionByName(kept_updates.select(*current.columns))
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    new_content = new_content.checkpoint(eager=True)
-    (new_content.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    current = read_partitions(spark, path, schema)
+    touched = updates.select(*[F.col(c).alias(f"_t_{c}") for c in partition_cols]).distinct()
+    in_touched = current.join(touched, reduce(Column.__and__, (
+        F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_cols)), "left_semi")
+    changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    kept = in_touched.join(changed, reduce(Column.__and__, (
+        F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys)), "left_anti")
+    replace_partitions(kept.unionByName(kept_updates.select(*current.columns)),
+                       updates.select(*partition_cols), path, partition_cols, schema)

@@ -178,9 +178,9 @@ def stream_daily_client_runs(spark: SparkSession, folder: str, out: str | None =
         store.upsert_partitions(rows, target, ["fecha", "nombre_cliente_canonico"], ["mes_fecha"], schema)
 
     _run(daily.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint", trigger)
-    if not store.path_exists(spark, target):
+    if not store.is_stored(spark, target):
         return spark.createDataFrame([], schema).drop("mes_fecha")
-    return spark.read.schema(schema).parquet(target).drop("mes_fecha")
+    return store.read_partitions(spark, target, schema).drop("mes_fecha")
 
 
 def _clock_hour(c: str):
@@ -216,9 +216,9 @@ def stream_error_alerts(spark: SparkSession, folder: str, out: str | None = None
                                 keep=F.col("alerta"))
 
     _run(hours.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint", trigger)
-    if not store.path_exists(spark, target):
+    if not store.is_stored(spark, target):
         return spark.createDataFrame([], schema).drop("dia")
-    return spark.read.schema(schema).parquet(target).drop("dia")
+    return store.read_partitions(spark, target, schema).drop("dia")
 
 
 # ------------------------------------------------------------------ upserts
@@ -233,7 +233,7 @@ def stream_extract_upsert(spark: SparkSession, folder: str, out: str | None = No
     """
     out = out or new_work_dir(spark, "stream_upsert")
     path = f"{out}/runs"
-    if not store.path_exists(spark, path):
+    if not store.is_stored(spark, path):
         init_run_table(Model(spark, folder).clean_runs, path)
     extract = read_stream(spark, _source(folder, "run_extract", source), "run_extract", max_files_per_trigger)
 

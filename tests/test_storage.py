@@ -122,5 +122,35 @@ def test_upsert_replaces_null_keys_and_removes_failing_rows(spark):
     second = spark.createDataFrame([(None, 20, "x"), ("a", -1, "x")], schema)
     store.upsert_partitions(second, path, ["k"], ["p"], schema, keep=F.col("v") > 0)
     store.upsert_partitions(second, path, ["k"], ["p"], schema, keep=F.col("v") > 0)
-    got = sorted((r.k or "", r.v) for r in spark.read.schema(schema).parquet(path).collect())
+    got = sorted((r.k or "", r.v) for r in store.read_partitions(spark, path, schema).collect())
     assert got == [("", 20), ("b", 3)]
+
+
+def test_interrupted_writes_change_nothing_and_can_be_repeated(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="runlens-crash-"), "t")
+    schema = "k bigint, v string, p string"
+    first = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None)], schema)
+    failing = F.when(F.col("k") == 2, F.raise_error(F.lit("stopped")).cast("string")).otherwise("new")
+
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert_partitions(first.withColumn("v", failing), path, ["k"], ["p"], schema)
+    assert not store.is_stored(spark, path)
+    store.upsert_partitions(first, path, ["k"], ["p"], schema)
+    before = {(r.k, r.v, r.p) for r in store.read_partitions(spark, path, schema).collect()}
+    assert before == {(1, "a", "x"), (2, "b", "y"), (3, "c", None)}
+
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert_partitions(first.withColumn("v", failing), path, ["k"], ["p"], schema)
+    assert {(r.k, r.v, r.p) for r in store.read_partitions(spark, path, schema).collect()} == before
+    store.upsert_partitions(first.where("k <> 2").withColumn("v", F.lit("new")), path, ["k"], ["p"], schema)
+    got = {(r.k, r.v, r.p) for r in store.read_partitions(spark, path, schema).collect()}
+    assert got == {(1, "new", "x"), (2, "b", "y"), (3, "new", None)}
+
+
+def test_second_fact_update_keeps_untouched_months(spark, sf001):
+    out = tempfile.mkdtemp(prefix="runlens-again-")
+    first = publish.fact_from_merged_runs(spark, sf001, out=out)
+    rows, files = first.collect(), set(first.inputFiles())
+    again = publish.fact_from_merged_runs(spark, sf001, out=out)
+    assert diff(again.collect(), rows) == ""
+    assert set(again.inputFiles()) == files  # nothing changed, so nothing is rewritten
