@@ -47,13 +47,13 @@ def approx_top_clients(fact: DataFrame, share: float = 0.01, k: int = 200) -> Da
     error below a tenth of the threshold, every client above it is reported and none
     below half of it.
     """
-    name = F.col("nombre_cliente_canonico")
-    total = fact.select(F.count(F.lit(1))).scalar()
-    named = fact.where(name.isNotNull() & (name != ""))
-    top = named.agg(
-        F.expr(f"approx_top_k(nombre_cliente_canonico, {k}, {TOP_K_CAPACITY})").alias("_top")
+    top = fact.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.expr(f"approx_top_k(nombre_cliente_canonico, {k}, {TOP_K_CAPACITY}) "
+               "filter (where nombre_cliente_canonico <> '')").alias("_top"),
     )
-    items = top.select(F.explode("_top").alias("_i")).select(
+    items = top.select("_rows", F.explode("_top").alias("_i")).select(
+        "_rows",
         F.col("_i.item").alias("nombre_cliente_canonico"), F.col("_i.count").cast("bigint").alias("ejecuciones_aprox")
     )
-    return items.where(F.col("ejecuciones_aprox") >= F.lit(0.75 * share) * total)
+    return items.where(F.col("ejecuciones_aprox") >= F.lit(0.75 * share) * F.col("_rows")).drop("_rows")

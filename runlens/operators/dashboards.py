@@ -25,23 +25,18 @@ from runlens.functions.timeparts import month_label
 def executive_summary(fact: DataFrame) -> DataFrame:
     """Total runs, ok runs and distinct clients overall, per month and per tool.
 
-    One pass with grouping sets; ``grouping_id`` tells the sections apart, so a null
-    month or tool in the data stays a group of its own inside its section.
+    Months and tools come from one pass with grouping sets; ``grouping_id`` tells them apart,
+    so a null month or tool in the data stays a group of its own inside its section. The total
+    is an aggregate without groups, which has its row on an empty log too.
     """
-    g = fact.groupingSets(
-        [[], ["anio", "mes"], ["herramienta"]],
-        "anio", "mes", "herramienta",
-    ).agg(
-        total_runs().alias("total"),
-        ok_runs().alias("exitosas"),
-        distinct_clients().alias("clientes"),
-        F.grouping_id().alias("_gid"),
-    )
-    # grouping_id bits (anio, mes, herramienta): 7 = total, 1 = month, 6 = tool.
-    seccion = F.when(F.col("_gid") == 7, "total").when(F.col("_gid") == 1, "mes").otherwise("herramienta")
-    return g.select(
-        seccion.alias("seccion"), "anio", "mes", "herramienta", "total", "exitosas", "clientes"
-    )
+    measures = [total_runs().alias("total"), ok_runs().alias("exitosas"), distinct_clients().alias("clientes")]
+    columns = ["seccion", "anio", "mes", "herramienta", "total", "exitosas", "clientes"]
+    g = fact.groupingSets([["anio", "mes"], ["herramienta"]], "anio", "mes", "herramienta").agg(
+        *measures, F.grouping_id().alias("_gid"))
+    # grouping_id bits (anio, mes, herramienta): 1 = month, 6 = tool.
+    sections = g.withColumn("seccion", F.when(F.col("_gid") == 1, "mes").otherwise("herramienta")).select(*columns)
+    total = fact.agg(*measures).withColumn("seccion", F.lit("total"))
+    return total.unionByName(sections, allowMissingColumns=True).select(*columns)
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:

@@ -73,6 +73,22 @@ def value_distribution(df: DataFrame, column: str, n_name: str = "n", pct_name:
     return counts.select(column, n_name, pct_rounded(F.col(n_name), total).alias(pct_name))
 
 
+def value_distributions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Frequency and rounded share of every value, as text, of several columns in one report.
+
+    Returns (columna, valor, n, pct). Null is a value of its own; booleans read 'True' or 'False'.
+    """
+    types = dict(df.dtypes)
+
+    def text(c: str):
+        return F.initcap(F.col(c).cast("string")) if types[c] == "boolean" else F.col(c).cast("string")
+
+    cells = F.array(*[F.struct(F.lit(c).alias("columna"), text(c).alias("valor")) for c in columns])
+    counts = df.select(F.inline(cells)).groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("n"))
+    rows = df.select(F.count(F.lit(1))).scalar()
+    return counts.select("columna", "valor", "n", pct_rounded(F.col("n"), rows).alias("pct"))
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` held by two or more rows, with the row count."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

@@ -10,15 +10,21 @@ streaming jobs in ``runlens.streaming.jobs``.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators import dashboards, expectations, quality
+from runlens.operators import dashboards, expectations, quality, relational
 from runlens.plans import model
 from runlens.plans.context import Model
 from runlens.sources.tables import Inputs
 
+DISTRIBUTION_COLUMNS = (
+    "username", "proceso_original", "herramienta", "en_relevamiento", "estado", "estado_normalizado",
+    "tipo_cliente", "gerente_responsable", "anio", "mes", "semana",
+)
+
 
 # ------------------------------------------------------------------ model tables
 
@@ -125,6 +131,11 @@ def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return quality.status_distribution(Model(spark, folder).fact)
 
 
+def value_distribution(spark: SparkSession, folder: str, columnas: Sequence[str] = DISTRIBUTION_COLUMNS) -> DataFrame:
+    """Frequency and share of every value of any columns of the run fact."""
+    return relational.value_distributions(Model(spark, folder).fact, columnas)
+
+
 def duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duration_profile(Model(spark, folder).staged)
 

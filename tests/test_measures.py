@@ -91,3 +91,11 @@ def test_expected_grid_spans_any_number_of_months(spark):
     assert grid.count() == 2 * 3600
     assert grid.agg({"anio": "min"}).first()[0] == 1700
     assert model.expand_over_periods(pairs, []).count() == 0
+
+
+def test_empty_log_has_a_total(spark, sf001):
+    from runlens.operators.dashboards import executive_summary
+    from runlens.plans.context import Model
+
+    rows = executive_summary(Model(spark, sf001).fact.where("false")).collect()
+    assert [tuple(r) for r in rows] == [("total", None, None, None, 0, 0, 0)]
