@@ -117,27 +117,26 @@ def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
                   generated_at: _dt.datetime | None = None) -> DataFrame:
     """Full refresh: build and publish the five model tables and the seven reports.
 
-    The fact is stored first and every consumer (tool dimension, expected grid,
-    reports) reads the stored copy, so it is computed once. All twelve tables go into
+    The fact is stored first, in the new version's folder, and every consumer (tool dimension,
+    expected grid, reports) reads it there, so it is computed and written once. All twelve tables go into
     one version that is committed last; a failed refresh leaves the previous version
     as the readable one. Returns (tabla, filas) for the five model tables.
     """
     out = out or new_work_dir(spark, "modelo")
     m = Model(spark, folder)
-    staging = store.new_version()
-    fact = write_fact(m.fact, f"{out}/_staging/{staging}/fact_ejecuciones")
+    version = f"{out}/published/{store.new_version()}"
+    fact = write_fact(m.fact, f"{version}/fact_ejecuciones")
     requirements, dim_clients = m.requirements, m.dim_clients
     tables = {
         "dim_clientes": dim_clients,
         "dim_relevamiento": requirements,
         "dim_herramientas": model.build_dim_tools(requirements, fact),
-        "fact_ejecuciones": fact,
         "fact_esperado": model.build_fact_expected(requirements, fact, m.periods),
     }
     reports = quality_reports(fact, dim_clients, requirements, generated_at or _now())
     tables.update({f"reporte_{k}": v for k, v in reports.items()})
     _, manifest = store.publish_set(
-        spark, f"{out}/published", tables, partition_by={"fact_ejecuciones": ["anio", "mes"]}
+        spark, f"{out}/published", tables, version=version, written=["fact_ejecuciones"]
     )
     return manifest.where(~F.col("tabla").startswith("reporte_"))
 

@@ -49,19 +49,21 @@ def new_version() -> str:
 
 def publish_set(spark: SparkSession, base: str, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None,
-                parallel_writes: int = 4) -> tuple[str, DataFrame]:
+                parallel_writes: int = 4, version: str | None = None,
+                written: Sequence[str] = ()) -> tuple[str, DataFrame]:
     """Write the tables as one new version under ``base`` and commit it.
 
     Independent tables are written by concurrent Spark jobs (``parallel_writes`` at a
     time), so small tables do not leave the cluster idle one after another. Returns the
     version folder and a (tabla, filas) DataFrame of row counts, counted from the
     written files. The manifest, written last and only if every table was written, is
-    the commit marker.
+    the commit marker. Tables that the caller has already written to the new folder
+    ``version`` are named in ``written`` and only counted.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     partition_by = partition_by or {}
-    version = f"{base.rstrip('/')}/{new_version()}"
+    version = version or f"{base.rstrip('/')}/{new_version()}"
 
     def write(item):
         name, df = item
@@ -69,10 +71,13 @@ def publish_set(spark: SparkSession, base: str, tables: Mapping[str, DataFrame],
         if name in partition_by:
             w = w.partitionBy(*partition_by[name])
         w.parquet(f"{version}/{name}")
+        return count(name)
+
+    def count(name):
         return name, spark.read.parquet(f"{version}/{name}").count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        counts = list(pool.map(write, tables.items()))
+        counts = list(pool.map(write, tables.items())) + [count(name) for name in written]
     manifest = spark.createDataFrame(counts, "tabla string, filas bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{MANIFEST}")
     return version, spark.read.parquet(f"{version}/{MANIFEST}")
