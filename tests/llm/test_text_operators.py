@@ -163,6 +163,23 @@ def test_similar_lines_keep_their_first(docs, empty):
     assert lines.duplicate_lines(empty).count() == 0
 
 
+def test_lines_are_compared_at_every_character(spark):
+    texts = ["We went to Paris", "We went to Panama", "Total number of participants: 125", "Total number of participants: 380",
+             "The committee met on Tuesday to discuss the budget for 2021", "The committee met on Tuesday to discuss the budget for 2022",
+             "昨日は友達と一緒に京都へ行きました", "昨日は友達と一緒に大阪へ行きました", "😀 emoji line 😀 one", "😀 emoji line 😀 two"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+
+    def shingles(text):
+        return {text.lower()[i:i + lines.SHINGLE] for i in range(len(text) - lines.SHINGLE + 1)}
+
+    sizes = {r.doc_id: r.n for r in table.select("doc_id", F.size(lines._shingles(F.col("text"))).alias("n")).collect()}
+    assert sizes == {i: len(shingles(t)) for i, t in enumerate(texts)}
+    similar = {b for a, b in combinations(range(len(texts)), 2) if len(shingles(texts[a]) & shingles(texts[b]))
+               >= lines.SIMILARITY * len(shingles(texts[a]) | shingles(texts[b]))}
+    gone = {r.doc_id for r in lines.duplicate_lines(table).where("size(removed) > 0").collect()}
+    assert gone == similar == {5}
+
+
 def test_secrets_and_linked_parts(spark, empty):
     # All credentials here are made up for the test.
     bare = "wJalrXUtnFEMIxK7MDENGxbPxRfiCYzEXAMPLEKE"
