@@ -96,8 +96,8 @@ def _occurrences(phrase: list[bytes], lists: dict[bytes, np.ndarray], slop: int)
             break
         places = lists[phrase[i]]
         nearest = np.searchsorted(places, starts + (i - slop))
-        starts = starts[places[np.minimum(nearest, len(places) - 1)] - starts - i + slop
-                        <= np.where(nearest < len(places), 2 * slop, -1)]
+        starts, nearest = starts[nearest < len(places)], nearest[nearest < len(places)]
+        starts = starts[places[nearest] - starts - i <= slop]
     return starts
 
 

@@ -117,6 +117,13 @@ def test_decontamination_finds_exact_and_loose_phrases(spark, docs, empty):
     assert decontaminate.find_items(empty, items).count() == 0
 
 
+def test_words_in_reverse_order_are_no_phrase(spark):
+    texts = spark.createDataFrame([(1, "the cat sat"), (2, "sat cat")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "cat sat")], "item_id long, text string")
+    found = {r.doc_id: [tuple(m) for m in r.matches] for r in decontaminate.find_items(texts, items).collect()}
+    assert found == {1: [(1, 1, 3)], 2: []}
+
+
 def test_larger_test_sets_are_searched_in_blocks(spark, docs, monkeypatch):
     items = spark.createDataFrame([(i, PROSE[i:]) for i in range(0, 60, 7)], "item_id long, text string")
     count = F.array_sort(F.transform("matches", lambda m: m["item_id"])).alias("items")
