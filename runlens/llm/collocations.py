@@ -14,11 +14,20 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.tables import read, stored
+from runlens.llm.tables import checkpointed, read, stored
 
 BREAKS = r"[.,;:!?\x0A-\x0D]"  # no phrase reaches over one of these
 COUNT = "decimal(15,0)"  # a square of such counts, times a million, is still exact
 UNKNOWN = "und"
+CODED_WORDS, CODED_BYTES = 65_536, 64  # so many of the most common words, up to this length, get a code
+
+
+def _recoded(df: DataFrame, columns: list[str], codes: DataFrame) -> DataFrame:
+    """Replace values by the second column of ``codes`` where its first column holds them."""
+    for c in columns:
+        df = df.join(F.broadcast(codes.toDF("_from", "_to")), F.col(c) == F.col("_from"), "left").withColumn(
+            c, F.coalesce("_to", c)).drop("_from", "_to")
+    return df
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -32,12 +41,19 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
         F.split(F.translate("text", ascii_uppercase, ascii_lowercase), BREAKS)).alias("piece"))
     words = pieces.select("lang", F.array_remove(F.split("piece", "[ \t]+"), "").alias("w0"))
     ahead = [F.slice("w0", i + 1, F.greatest(F.size("w0"), F.lit(1))).alias(w) for i, w in enumerate(window)]
-    longest_windows = words.select("lang", *ahead).select("lang", F.inline(F.arrays_zip(*window))).groupBy(
-        "lang", *window).count()
+    windows = words.select("lang", *ahead).select("lang", F.inline(F.arrays_zip(*window)))
+
+    # The most common words travel as short codes. These begin with a space, which no word holds.
+    frequent = words.select(F.explode("w0").alias("word")).where(F.octet_length("word") <= CODED_BYTES).groupBy(
+        "word").count().orderBy(F.desc("count"), "word").limit(CODED_WORDS)
+    codes = checkpointed(frequent.select("word", F.concat(F.lit(" "), F.conv(
+        F.row_number().over(Window.orderBy(F.desc("count"), "word")), 10, 36)).alias("code")))
+    counted = _recoded(windows, window, codes).groupBy("lang", *window).count()
+
     # Rare windows count only towards shorter phrases, so they travel on without their last word.
     last = window[-1]
-    longest_windows = longest_windows.withColumn(last, F.when(F.col("count") >= least, F.col(last)))
-    sums = longest_windows.rollup("lang", *window).agg(F.sum("count").alias("f"), F.grouping_id().alias("left_out"))
+    counted = counted.withColumn(last, F.when(F.col("count") >= least, F.col(last)))
+    sums = counted.rollup("lang", *window).agg(F.sum("count").alias("f"), F.grouping_id().alias("left_out"))
 
     # A column that is left out is null like the padding; where the last column that counts is padding,
     # the phrase is a shorter one that has its own row.
@@ -46,7 +62,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
         return whole & F.col(window[n - 1]).isNotNull() if n else whole
 
     kept = reduce(Column.__or__, map(of_length, range(longest + 1)))
-    return sums.where(kept & ((F.col("f") >= least) | F.col(window[0]).isNull())).select(
+    sums = sums.where(kept & ((F.col("f") >= least) | F.col(window[0]).isNull()))
+    return _recoded(sums, window, codes.select("code", "word")).select(
         "lang", F.array_compact(F.array(*window)).alias("words"), "f")
 
 
