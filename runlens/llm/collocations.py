@@ -8,26 +8,71 @@ and of the whole language.
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.tables import checkpointed, read, stored
+from runlens.llm.tables import read, stored
 
-BREAKS = r"[.,;:!?\x0A-\x0D]"  # no phrase reaches over one of these
+BREAK = b"."
+BREAKS = ".,;:!?\n\v\f\r"  # no phrase reaches over one of these
+FOLDED = bytes.maketrans((ascii_uppercase + BREAKS).encode(), ascii_lowercase.encode() + BREAK * len(BREAKS))
 COUNT = "decimal(15,0)"  # a square of such counts, times a million, is still exact
 UNKNOWN = "und"
-CODED_WORDS, CODED_BYTES = 65_536, 64  # so many of the most common words, up to this length, get a code
+HELD_WORDS = 4_000_000  # that a task counts together
 
 
-def _recoded(df: DataFrame, columns: list[str], codes: DataFrame) -> DataFrame:
-    """Replace values by the second column of ``codes`` where its first column holds them."""
-    for c in columns:
-        df = df.join(F.broadcast(codes.toDF("_from", "_to")), F.col(c) == F.col("_from"), "left").withColumn(
-            c, F.coalesce("_to", c)).drop("_from", "_to")
-    return df
+def _windows(docs: DataFrame, longest: int) -> DataFrame:
+    """Each word with its followers in the same piece: lang, head, last and n.
+
+    ``head`` holds the first longest - 1 words, fewer at the end of a piece; ``last`` is the one
+    after them, if any. Equal windows are summed before they leave their task.
+    """
+    def numbering() -> dict[bytes, int]:
+        numbers = defaultdict(itertools.count().__next__)
+        numbers[BREAK]  # is 0, the end of a piece
+        return numbers
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, waiting = numbering(), defaultdict(list), 0
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                words = (text.as_py() or b"").translate(FOLDED).replace(BREAK, b" " + BREAK + b" ").split()
+                words += [BREAK] * longest
+                held[lang.as_py()].append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                waiting += len(words)
+                if waiting > HELD_WORDS:
+                    yield from sums(held, numbers)
+                    numbers, held, waiting = numbering(), defaultdict(list), 0
+        yield from sums(held, numbers)
+
+    def sums(held: dict[bytes, list[np.ndarray]], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        words = pa.array([None, *list(numbers)[1:]], pa.string())
+        for lang, found in held.items():
+            ids = np.concatenate(found)
+            columns = [ids]
+            for i in range(1, longest):  # nothing follows the end of a piece
+                columns.append(np.where(columns[-1] == 0, 0, np.append(ids[i:], np.zeros(i, np.int64))))
+            columns = [c[ids != 0] for c in columns]
+            key = columns[0]
+            for c in columns[1:]:
+                key = np.unique(key, return_inverse=True)[1] * len(words) + c
+            _, first, n = np.unique(key, return_index=True, return_counts=True)
+            *head, last = (words.take(pa.array(c[first])) for c in columns)
+            head = pc.binary_join_element_wise(*head, " ", null_handling="skip")
+            table = pa.table([pa.repeat(lang, len(n)), head, last, n], ["lang", "head", "last", "n"])
+            yield from table.to_batches(max_chunksize=65536)
+
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(count, "lang string, head string, last string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -37,23 +82,18 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     their case. Null texts have no words; a null lang becomes ``und``.
     """
     window = [f"w{i}" for i in range(longest)]
-    pieces = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.explode(
-        F.split(F.translate("text", ascii_uppercase, ascii_lowercase), BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", "[ \t]+"), "").alias("w0"))
-    ahead = [F.slice("w0", i + 1, F.greatest(F.size("w0"), F.lit(1))).alias(w) for i, w in enumerate(window)]
-    windows = words.select("lang", *ahead).select("lang", F.inline(F.arrays_zip(*window)))
-
-    # The most common words travel as short codes. These begin with a space, which no word holds.
-    frequent = words.select(F.explode("w0").alias("word")).where(F.octet_length("word") <= CODED_BYTES).groupBy(
-        "word").count().orderBy(F.desc("count"), "word").limit(CODED_WORDS)
-    codes = checkpointed(frequent.select("word", F.concat(F.lit(" "), F.conv(
-        F.row_number().over(Window.orderBy(F.desc("count"), "word")), 10, 36)).alias("code")))
-    counted = _recoded(windows, window, codes).groupBy("lang", *window).count()
-
-    # Rare windows count only towards shorter phrases, so they travel on without their last word.
-    last = window[-1]
-    counted = counted.withColumn(last, F.when(F.col("count") >= least, F.col(last)))
-    sums = counted.rollup("lang", *window).agg(F.sum("count").alias("f"), F.grouping_id().alias("left_out"))
+    # One shuffle by head serves the counts of whole windows and of their heads.
+    counted = _windows(docs, longest).repartition("head", "lang").groupBy("head", "lang", "last").agg(F.sum("n").alias("n"))
+    common = F.sum("n").over(Window.partitionBy("head", "lang")) >= least
+    # What is too rare counts only towards shorter phrases and travels on without its last word.
+    shorter = F.nullif(F.substring_index("head", " ", longest - 2), F.lit(""))
+    windows = counted.withColumn("common", common).groupBy(
+        "lang", F.when(F.col("common"), F.col("head")).otherwise(shorter).alias("head"),
+        F.when(F.col("n") >= least, F.col("last")).alias("last")).agg(F.sum("n").alias("n"))
+    words = F.split("head", " ")
+    sums = windows.select("lang", "n", *(F.get(words, F.lit(i)).alias(w) for i, w in enumerate(window[:-1])),
+                          F.col("last").alias(window[-1])).rollup("lang", *window).agg(
+        F.sum("n").alias("f"), F.grouping_id().alias("left_out"))
 
     # A column that is left out is null like the padding; where the last column that counts is padding,
     # the phrase is a shorter one that has its own row.
@@ -62,8 +102,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
         return whole & F.col(window[n - 1]).isNotNull() if n else whole
 
     kept = reduce(Column.__or__, map(of_length, range(longest + 1)))
-    sums = sums.where(kept & ((F.col("f") >= least) | F.col(window[0]).isNull()))
-    return _recoded(sums, window, codes.select("code", "word")).select(
+    return sums.where(kept & ((F.col("f") >= least) | (F.col("left_out") == (1 << longest) - 1))).select(
         "lang", F.array_compact(F.array(*window)).alias("words"), "f")
 
 

@@ -122,9 +122,11 @@ def _links(docs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame
                 yield a, b
 
     def verified(pairs: DataFrame) -> DataFrame:
-        near = pairs.distinct().join(prints.toDF("a", "print_a"), "a").join(prints.toDF("b", "print_b"), "b").where(
-            likeness(F.col("print_a"), F.col("print_b")) >= AGREED).select("a", "b")
-        met = near.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+        near = stored(pairs.distinct().join(prints.toDF("a", "print_a"), "a").join(prints.toDF("b", "print_b"), "b").where(
+            likeness(F.col("print_a"), F.col("print_b")) >= AGREED).select("a", "b"), "near")
+        # Only the texts of these pairs travel: usually few, which the planner knows from the stored table.
+        met = near.select("a", "b", F.explode(F.array("a", "b")).alias("row")).join(texts, "row").groupBy("a", "b").agg(
+            F.min_by("text", "row").alias("one"), F.max_by("text", "row").alias("two"))
         return checkpointed(map_texts(met, alike, "a long, b long", ("a", "b", "one", "two")))
 
     links = None
@@ -137,6 +139,8 @@ def _links(docs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame
         apart = apart.join(groups, "node", "left").withColumn("group", F.coalesce("joined", "node")).drop("joined")
         split = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         apart = checkpointed(apart.join(split.select("band"), "band"))
+        if apart.isEmpty():
+            return links
     apart = apart.select("band", "node", "group")
     rest = apart.toDF("band", "node_a", "group_a").join(apart.toDF("band", "node_b", "group_b"), "band").where(
         "node_a < node_b and group_a <> group_b")
