@@ -13,6 +13,7 @@ a sort-merge join with skewed partitions split.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,13 +109,19 @@ def resolve_clients(runs: DataFrame, aliases: DataFrame, registry: DataFrame,
                     per_distinct_name: bool = True) -> DataFrame:
     """Add tipo_cliente, cuit_cliente and cliente_nombre from the free-text client field.
 
-    Aliases are applied first, then the value is classified. In batch, names are looked
-    up in the registry at the grain of distinct names and the small name -> tax ID map
+    Aliases are applied first, then the value is looked up.
+    """
+    return look_up_clients(apply_aliases(runs, "cliente", aliases), registry, per_distinct_name)
+
+
+def look_up_clients(runs: DataFrame, registry: DataFrame, per_distinct_name: bool = True) -> DataFrame:
+    """Classify the client field and find the tax IDs of names in the registry.
+
+    In batch, names are looked up at the grain of distinct names and the small name -> tax ID map
     is joined back to the runs. A streaming input joins the static lookup directly
     (a stream-static join keeps no state).
     """
-    df = apply_aliases(runs, "cliente", aliases)
-    df = df.withColumn("tipo_cliente", classify_client("cliente"))
+    df = runs.withColumn("tipo_cliente", classify_client("cliente"))
     df = df.withColumn(
         "_name_key", F.when(F.col("tipo_cliente") == "NOMBRE", F.upper(F.col("cliente")))
     )
@@ -374,12 +381,12 @@ def apply_frequency(expected: DataFrame, frequencies: DataFrame) -> DataFrame:
 EXTRACT_COLUMNS = [c for c, _ in RUN_LOG_COLUMNS]
 
 
-def conform_extract(extract: DataFrame) -> DataFrame:
+def conform_extract(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Database rows in the run-log layout: status codes decoded, counts as text.
 
-    Columns outside the layout (such as the runner machine) are dropped; a layout
-    column missing from the input is left out rather than failing. Values are passed
-    through otherwise, text included.
+    Columns outside the layout (such as the runner machine) are dropped, except those to
+    ``keep``; a layout column missing from the input is left out rather than failing. Values are
+    passed through otherwise, text included.
     """
     exprs = []
     for c in EXTRACT_COLUMNS:
@@ -392,7 +399,7 @@ def conform_extract(extract: DataFrame) -> DataFrame:
             exprs.append(F.col(c).cast("string").alias(c))
         else:
             exprs.append(F.col(c))
-    return extract.select(*exprs)
+    return extract.select(*exprs, *keep)
 
 
 def merge_run_extract(clean_runs: DataFrame, extract: DataFrame) -> DataFrame:

@@ -203,15 +203,23 @@ def _with_id_range(df: DataFrame) -> DataFrame:
     return df.withColumn("id_rango", F.floor(F.col("id") / F.lit(ID_RANGE_WIDTH)).cast("bigint"))
 
 
-def init_run_table(clean_runs: DataFrame, path: str) -> None:
-    """Store the cleaned log (one row per id, times parsed) partitioned by id range."""
+def take_in_log(clean_runs: DataFrame, path: str, schema: str = STORED_RUNS_SCHEMA) -> None:
+    """Add the runs of the cleaned log that the stored run table lacks, partitioned by id range.
+
+    One row per id, times parsed. The first call stores the whole log. Columns of ``schema`` that
+    the log lacks are null.
+    """
     from runlens.functions.timeparts import parse_timestamp
 
-    runs = clean_runs.dropDuplicates(["id"]).withColumns(
-        {"iniciado": parse_timestamp("iniciado"), "finalizado": parse_timestamp("finalizado")}
-    )
-    store.replace_partitions(_with_id_range(runs.select(*model.EXTRACT_COLUMNS)), None, path,
-                             ["id_rango"], STORED_RUNS_SCHEMA)
+    spark = clean_runs.sparkSession
+    runs = clean_runs
+    if store.is_stored(spark, path):
+        runs = runs.join(store.read_partitions(spark, path, schema).select("id"), "id", "left_anti")
+    runs = runs.dropDuplicates(["id"]).withColumns(
+        {"iniciado": parse_timestamp("iniciado"), "finalizado": parse_timestamp("finalizado")})
+    empty = spark.createDataFrame([], schema)
+    rows = empty.unionByName(_with_id_range(runs.select(*model.EXTRACT_COLUMNS)), allowMissingColumns=True)
+    store.upsert_partitions(rows, path, ["id"], ["id_rango"], schema)
 
 
 def upsert_extract(extract: DataFrame, path: str) -> None:
@@ -229,12 +237,11 @@ def read_run_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_run_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the run table from the log, upsert the database extract into it by id, and
-    return the merged table (one row per id)."""
+    """Store the runs of the log that are not stored yet, upsert the database extract into them by
+    id, and return the merged table (one row per id)."""
     m = Model(spark, folder)
     path = out or f"{new_work_dir(spark, 'runs')}/runs"
-    if not store.is_stored(spark, path):
-        init_run_table(m.clean_runs, path)
+    take_in_log(m.clean_runs, path)
     upsert_extract(m.inputs.run_extract, path)
     return read_run_table(spark, path)
 
@@ -262,10 +269,11 @@ def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = No
     """Bring the stored fact up to date with the extract, rewriting only changed months.
 
     The first call under ``out`` stores the run table from the log and its whole fact; later
-    calls go on from what is stored. The extract is upserted into the run table, then the
-    months in which an upserted run has another fact row than the stored one are rebuilt. A
-    call that stopped halfway is made good by the next. Returns the stored fact, which equals a
-    full rebuild from the merged runs.
+    calls go on from what is stored. New runs of the log are added to the run table and the extract
+    is upserted into it, then the months in which such a run has another fact row than the stored
+    one are rebuilt. A call that stopped halfway is made good by the next. Returns the stored fact,
+    which equals a full rebuild from the merged runs. After a change of the survey or of the rules,
+    start anew under another ``out``: months without changed runs keep the names they were built with.
     """
     m = Model(spark, folder)
     i = m.inputs
@@ -275,12 +283,13 @@ def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = No
     def rows(runs: DataFrame) -> DataFrame:
         return fact_rows_for_runs(runs, i.client_aliases, i.tax_registry, i.process_rules, m.dim_clients)
 
-    if not store.is_stored(spark, runs_path):
-        init_run_table(m.clean_runs, runs_path)
+    take_in_log(m.clean_runs, runs_path)
     if not store.is_stored(spark, fact_path):
         store.replace_partitions(rows(read_run_table(spark, runs_path)), None, fact_path, FACT_PARTITIONS, FACT_SCHEMA)
     upsert_extract(i.run_extract, runs_path)
-    refresh_changed_months(read_run_table(spark, runs_path), i.run_extract.select("id"), fact_path, rows)
+    runs = read_run_table(spark, runs_path)
+    added = runs.select("id").join(store.read_partitions(spark, fact_path, FACT_SCHEMA).select("id"), "id", "left_anti")
+    refresh_changed_months(runs, added.union(i.run_extract.select("id")), fact_path, rows)
     return store.read_partitions(spark, fact_path, FACT_SCHEMA).select(*model.FACT_COLUMNS)
 
 

@@ -40,6 +40,19 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("items_count", "bigint"),
         ("observaciones", "string"),
     ],
+    "run_versions": [
+        ("cambio", "bigint"),
+        ("id", "bigint"),
+        ("cambiado", "timestamp_ntz"),
+        ("username", "string"),
+        ("proceso", "string"),
+        ("estado", "int"),
+        ("iniciado", "timestamp_ntz"),
+        ("finalizado", "timestamp_ntz"),
+        ("cliente", "string"),
+        ("items_count", "bigint"),
+        ("observaciones", "string"),
+    ],
     "survey_clients": [
         ("_pos", "bigint"),
         ("ID_Cliente", "bigint"),
@@ -150,6 +163,10 @@ class Inputs:
     def run_extract(self) -> DataFrame:
         return self.table("run_extract")
 
+    @cached_property
+    def run_versions(self) -> DataFrame:
+        return self.table("run_versions")
+
     @cached_property
     def survey_clients(self) -> DataFrame:
         return self.table("survey_clients")

@@ -22,7 +22,7 @@ from runlens.plans.context import Model
 from runlens.plans.publish import (
     FACT_SCHEMA,
     RUNS_SCHEMA,
-    init_run_table,
+    take_in_log,
     read_fact,
     read_run_table,
     upsert_extract,
@@ -233,8 +233,7 @@ def stream_extract_upsert(spark: SparkSession, folder: str, out: str | None = No
     """
     out = out or new_work_dir(spark, "stream_upsert")
     path = f"{out}/runs"
-    if not store.is_stored(spark, path):
-        init_run_table(Model(spark, folder).clean_runs, path)
+    take_in_log(Model(spark, folder).clean_runs, path)
     extract = read_stream(spark, _source(folder, "run_extract", source), "run_extract", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

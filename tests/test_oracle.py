@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from runlens.compare import diff
-from runlens.plans import jobs, oracle, publish
+from runlens.plans import jobs, oracle, publish, versions
 
 INPUT_TABLES = [
-    "bot_runs", "run_extract", "survey_clients", "survey_usage", "tax_registry",
+    "bot_runs", "run_extract", "run_versions", "survey_clients", "survey_usage", "tax_registry",
     "staff_roster", "client_aliases", "process_rules", "tool_frequency",
 ]
 
@@ -26,7 +26,7 @@ def job(name):
     from runlens.streaming import jobs as streams
 
     target = JOB_FOR.get(name, name)
-    for module in (jobs, publish, streams):
+    for module in (jobs, publish, versions, streams):
         if hasattr(module, target):
             return getattr(module, target)
     raise AttributeError(target)
