@@ -6,6 +6,8 @@ generation and run on executors; no Python is evaluated per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,18 @@ EMPTY_CLIENT_TOKENS = ("no definido", "nan")
 # Flag values that mean "yes" (compared after stripping and upper-casing).
 YES_TOKENS = ("SI",)
 
-# Accented letters folded to their base letter when building loose match keys.
-ACCENTED = "áéíóúüñÁÉÍÓÚÜÑàèìòùÀÈÌÒÙâêîôûÂÊÎÔÛäëïöãõåçÄËÏÖÃÕÅÇ"
-UNACCENTED = "aeiouunAEIOUUNaeiouAEIOUaeiouAEIOUaeioaoacAEIOAOAC"
+
+
+def _accented_letters() -> dict[str, str]:
+    """Letters with diacritics below U+2000 and their base letters, by Unicode's own decompositions."""
+    pairs = ((chr(i), [c for c in unicodedata.normalize("NFD", chr(i)) if not unicodedata.combining(c)])
+             for i in range(0xC0, 0x2000))
+    return {letter: base[0] for letter, base in pairs if len(base) == 1 and base[0] != letter}
+
+
+ACCENTED = _accented_letters()
+# Diacritics that stand as characters of their own.
+COMBINING = "".join(chr(i) for i in range(0x300, 0x370))
 
 
 def _col(c: Column | str) -> Column:
@@ -84,8 +95,9 @@ def match_key(c: Column | str, fold: bool = False) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """Replace accented Latin letters by their base letter (ñ -> n)."""
-    return F.translate(_col(c), ACCENTED, UNACCENTED)
+    """Remove the diacritics of every letter (ñ -> n, ž -> z), however they are encoded."""
+    # Characters without a counterpart are deleted.
+    return F.translate(_col(c), "".join(ACCENTED) + COMBINING, "".join(ACCENTED.values()))
 
 
 def email_username(c: Column | str) -> Column:

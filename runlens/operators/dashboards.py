@@ -7,6 +7,8 @@ stay in the result (a null group), as a star-schema filter context would keep th
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,41 @@ def executive_summary(fact: DataFrame) -> DataFrame:
     return total.unionByName(sections, allowMissingColumns=True).select(*columns)
 
 
+SLICERS = {
+    "linea_servicio": "gerente_responsable",
+    "cliente": "nombre_cliente_canonico",
+    "herramienta": "herramienta",
+    "usuario": "lower(username)",
+}
+
+
+def executive_summary_by_slicer(fact: DataFrame, since: _dt.date | None = None, until: _dt.date | None = None) -> DataFrame:
+    """The overview page once for every value of every slicer: its total, months and tools.
+
+    ``since`` and ``until``, both included, limit the runs by the date of their start; runs without a
+    start then don't count. Null is a value of its own. One pass: runs are first counted by
+    everything the page shows, and only these counts are repeated for each slicer.
+    """
+    day = F.to_date("iniciado")
+    for limit, within in ((since, lambda d: day >= d), (until, lambda d: day <= d)):
+        if limit is not None:
+            fact = fact.where(within(F.lit(limit)))
+    shown = fact.groupBy(
+        *[F.expr(c).alias(f"_{name}") for name, c in SLICERS.items()], "anio", "mes").agg(
+        total_runs().alias("_total"), ok_runs().alias("_ok"))
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("segmentador"), F.col(f"_{name}").alias("valor")) for name in SLICERS]))
+    sliced = shown.select(each.alias("s"), "*").select(
+        "s.*", "anio", "mes", F.col("_herramienta").alias("herramienta"), "_total", "_ok",
+        F.coalesce("_cliente", F.lit("")).alias("_cliente"))
+    slicer = ["segmentador", "valor"]
+    g = sliced.groupingSets([slicer, [*slicer, "anio", "mes"], [*slicer, "herramienta"]], *slicer, "anio", "mes", "herramienta").agg(
+        F.sum("_total").alias("total"), F.sum("_ok").alias("exitosas"), F.count_distinct("_cliente").alias("clientes"),
+        F.grouping_id().alias("_gid"))
+    # grouping_id bits (segmentador, valor, anio, mes, herramienta): 7 = total, 1 = month, 6 = tool.
+    section = F.when(F.col("_gid") == 7, "total").when(F.col("_gid") == 1, "mes").otherwise("herramienta")
+    return g.select(*slicer, section.alias("seccion"), "anio", "mes", "herramienta", "total", "exitosas", "clientes")
+
+
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Runs per month split by normalized status, with success rate and month label."""
     s = F.col("estado_normalizado")

@@ -7,7 +7,9 @@ third of all runs costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.session import shared_dir
@@ -156,6 +158,65 @@ def compliance_by_manager_month(avse: DataFrame, requirements: DataFrame) -> Dat
     return g.withColumn("cumplimiento", pct_or_zero(F.col("exitosas"), F.col("esperadas")))
 
 
+def compliance_by_service_line(fact: DataFrame, expected: DataFrame, staff: DataFrame) -> DataFrame:
+    """Period-aligned compliance of each staff service line and month.
+
+    Staff filters reach the runs but not the expected table, so every line is measured against all
+    expected runs of the month. Runs of operators without a roster row count for the null line, which
+    is always present. The roster does not grow and is broadcast.
+    """
+    lines = staff.select("Linea").union(staff.sparkSession.createDataFrame([(None,)], "Linea string")).distinct()
+    months = expected.groupBy("anio", "mes").agg(F.sum("ejecuciones_esperadas").cast("bigint").alias("esperadas"))
+    by_user = _ok(fact).groupBy(
+        F.lower("username").alias("_user"), F.col("nombre_cliente_canonico").alias("nombre_cliente"), "herramienta",
+        "anio", "mes").agg(total_runs().alias("_ok"))
+    matched = by_user.join(expected, ["nombre_cliente", "herramienta", "anio", "mes"], "left_semi")
+    roster = F.broadcast(staff.select(F.col("username").alias("_user"), "Linea"))
+    done = matched.join(roster, "_user", "left").groupBy(
+        F.col("Linea").alias("_line"), F.col("anio").alias("_a"), F.col("mes").alias("_m")).agg(F.sum("_ok").alias("_ok"))
+    grid = months.crossJoin(F.broadcast(lines))  # a few lines times the months
+    j = grid.join(done, grid["Linea"].eqNullSafe(done["_line"]) & (grid["anio"] == done["_a"]) & (grid["mes"] == done["_m"]), "left")
+    ok = F.coalesce("_ok", F.lit(0)).cast("bigint")
+    return j.select("Linea", "anio", "mes", "esperadas", ok.alias("exitosas"),
+                    (ok / F.col("esperadas") * F.lit(100.0)).alias("cumplimiento"))
+
+
+def lost_to_spelling(fact: DataFrame, expected: DataFrame) -> DataFrame:
+    """Ok runs that no expected client-tool pair equals, though one does but for case, accents or spacing."""
+    from runlens.operators.resolve import folded
+
+    runs = _ok(fact).where("nombre_cliente_canonico <> '' and herramienta <> ''").groupBy(
+        F.col("nombre_cliente_canonico").alias("nombre_corrida"), F.col("herramienta").alias("herramienta_corrida")).agg(
+        total_runs().alias("exitosas"))
+    pairs = expected.select("nombre_cliente", "herramienta").distinct()
+    missed = runs.join(pairs, (runs["nombre_corrida"] == pairs["nombre_cliente"])
+                       & (runs["herramienta_corrida"] == pairs["herramienta"]), "left_anti")
+    keyed = missed.withColumns({"_n": folded(F.col("nombre_corrida")), "_h": folded(F.col("herramienta_corrida"))})
+    return keyed.join(pairs.withColumns({"_n": folded(F.col("nombre_cliente")), "_h": folded(F.col("herramienta"))}), ["_n", "_h"]).select(
+        "nombre_corrida", "herramienta_corrida", "nombre_cliente", "herramienta", "exitosas")
+
+
+def name_matching_impact(runs: DataFrame, names: DataFrame, expected: DataFrame) -> DataFrame:
+    """Ok runs per expected combination under two resolutions of the client names, side by side.
+
+    ``runs`` holds cliente, herramienta, anio and mes of the ok runs; ``names`` the client name of each
+    distinct cliente under both resolutions (antes, despues). Runs are read and counted once; only
+    the counts are then dealt out to the names.
+    """
+    keys = ["nombre_cliente", "herramienta", "anio", "mes"]
+    counts = runs.groupBy("cliente", "herramienta", "anio", "mes").agg(total_runs().alias("_ok"))
+    named = counts.join(names.withColumnRenamed("cliente", "_c"), F.col("cliente").eqNullSafe(F.col("_c")))
+    both = F.array(F.struct(F.col("antes").alias("nombre_cliente"), F.col("_ok").alias("_a"), F.lit(0).cast("bigint").alias("_d")),
+                   F.struct(F.col("despues").alias("nombre_cliente"), F.lit(0).cast("bigint").alias("_a"), F.col("_ok").alias("_d")))
+    done = named.select("herramienta", "anio", "mes", F.inline(both)).groupBy(*keys).agg(
+        F.sum("_a").alias("_a"), F.sum("_d").alias("_d"))
+    exp = expected.groupBy(*keys).agg(F.sum("ejecuciones_esperadas").cast("bigint").alias("esperadas"))
+    same = reduce(Column.__and__, (exp[k] == done[k] for k in keys))
+    return exp.join(done, same, "left").select(
+        *(exp[k] for k in keys), "esperadas", F.coalesce("_a", F.lit(0)).cast("bigint").alias("exitosas_antes"),
+        F.coalesce("_d", F.lit(0)).cast("bigint").alias("exitosas_despues"))
+
+
 def days_since_last_success(fact: DataFrame, requirements: DataFrame) -> DataFrame:
     """Per required pair, the last ok run and whole days before the data's last start."""
     pairs = requirements.where(F.col("usa_herramienta")).select("nombre_cliente", "herramienta").distinct()

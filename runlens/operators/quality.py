@@ -7,8 +7,9 @@ compute shares against a scalar subquery of the total instead of a global window
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.measures import (
@@ -310,3 +311,33 @@ def sample_error_runs(fact: DataFrame, seed: int = 42, per_tool: int = 20) -> Da
     rank = F.row_number().over(Window.partitionBy("herramienta").orderBy("_key", "id"))
     return keyed.withColumn("_r", rank).where(F.col("_r") <= per_tool).select(
         "id", "herramienta", "proceso_original", "nombre_cliente_canonico", "observaciones")
+
+
+def check_relationships(fact: DataFrame, dimensions: dict[str, tuple[Column, DataFrame, str]]) -> DataFrame:
+    """How the fact's rows link to each dimension, and whether the dimension's keys are unique.
+
+    ``dimensions`` maps a relationship to the fact's key, the dimension and its key column. Rows have no
+    key (null or ''), a key that the dimension holds, or are orphans that a slicer would lose. Rows are
+    counted by all keys together, in one pass, before they meet the dimensions.
+    """
+    spark = fact.sparkSession
+    names = list(dimensions)
+    counts = fact.groupBy(*[key.alias(name) for name, (key, _, _) in dimensions.items()]).agg(F.count(F.lit(1)).alias("_n"))
+    runs = counts.select("_n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("relacion"), F.col(name).alias("_key")) for name in names])).alias("_at")).groupBy(
+        "_at.relacion", "_at._key").agg(F.sum("_n").alias("_n"))
+    held = reduce(DataFrame.union, [dim.groupBy(F.lit(name).alias("_rel"), F.col(key).alias("_held")).agg(
+        F.count(F.lit(1)).alias("_rows")) for name, (_, dim, key) in dimensions.items()])
+    linked = runs.join(held, (runs["relacion"] == held["_rel"]) & (runs["_key"] == held["_held"]), "left")
+    blank = F.coalesce(F.col("_key") == "", F.lit(True))
+    orphan = ~blank & F.col("_held").isNull()
+    sums = linked.groupBy("relacion").agg(
+        F.sum("_n").alias("filas"), F.sum(F.when(blank, F.col("_n"))).alias("sin_clave"),
+        F.sum(F.when(~blank & ~orphan, F.col("_n"))).alias("enlazadas"), F.sum(F.when(orphan, F.col("_n"))).alias("huerfanas"),
+        F.count_if(orphan).alias("claves_huerfanas"))
+    repeated = held.where(F.col("_held").isNotNull() & (F.col("_rows") > 1)).groupBy(F.col("_rel").alias("relacion")).agg(
+        F.count(F.lit(1)).alias("claves_repetidas"))
+    every = spark.createDataFrame([(n,) for n in names], "relacion string")
+    return every.join(sums, "relacion", "left").join(repeated, "relacion", "left").select("relacion", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+        for c in ("filas", "sin_clave", "enlazadas", "huerfanas", "claves_huerfanas", "claves_repetidas")])

@@ -8,10 +8,10 @@ entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.text import clean_text, fold_accents, is_placeholder_id
+from runlens.functions.text import clean_tax_id, clean_text, fold_accents, is_placeholder_id, strip_text
 from runlens.operators.components import connected_components
 from runlens.session import shared_dir
 
@@ -63,6 +63,34 @@ def cascade_match(names: DataFrame, aliases: DataFrame, catalog: DataFrame) -> D
     )
 
 
+def propose_tax_ids(clients: DataFrame, registry: DataFrame) -> DataFrame:
+    """Tax IDs from the registry for surveyed clients whose own is missing or a placeholder.
+
+    A registry name matches when it equals the client's or continues it with further words, as a
+    legal form does. The join is on every run of first words of the registry names, so no client is
+    compared with the whole registry. One row per client row, with the number of distinct tax IDs
+    found and the tax ID itself if there is exactly one.
+    """
+    def name(c: str) -> Column:
+        return F.upper(clean_text(c))
+
+    def usable(c: Column) -> Column:
+        return (c != "") & ~is_placeholder_id(c)
+
+    lacking = clients.where(~usable(clean_tax_id("Cuit"))).select(
+        "_pos", "ID_Cliente", strip_text("Cliente").alias("nombre_cliente"), name("Cliente").alias("_name"))
+    words = F.split("_legal", " ")
+    first_words = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " "))
+    known = registry.select(name("razon_social").alias("_legal"), clean_tax_id("RFC").alias("_id")).where(
+        usable(F.col("_id")) & (F.col("_legal") != "")).select(F.explode(first_words).alias("_key"), "_id")
+    wanted = lacking.select(F.col("_name").alias("_key")).where("_key <> ''").distinct()
+    found = known.join(wanted, "_key").groupBy("_key").agg(
+        F.count_distinct("_id").alias("_n"), F.min("_id").alias("_id"))
+    return lacking.join(found, lacking["_name"] == found["_key"], "left").select(
+        "_pos", "ID_Cliente", "nombre_cliente", F.coalesce("_n", F.lit(0)).cast("bigint").alias("candidatos"),
+        F.when(F.col("_n") == 1, F.col("_id")).alias("cuit_propuesto"))
+
+
 def folded(c):
     """Loose comparison form: lower-cased, accents removed, whitespace collapsed."""
     return clean_text(fold_accents(F.lower(c)))

@@ -53,3 +53,24 @@ class Model:
     @cached_property
     def expected(self) -> DataFrame:
         return model.build_fact_expected(self.requirements, self.fact, self.periods)
+
+
+class ExtractModel(Model):
+    """The same model over runs extracted from the monitoring database, whose times are timestamps."""
+
+    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
+        super().__init__(spark, folder)
+        self.runs = runs
+
+    @cached_property
+    def clean_runs(self) -> DataFrame:
+        return model.clean_extract(self.runs)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        i = self.inputs
+        return model.stage_runs(self.clean_runs, i.client_aliases, i.tax_registry, parse_times=False)
+
+    @cached_property
+    def periods(self) -> list[tuple[int, int]]:
+        return model.observed_periods(model.add_times(self.clean_runs, parse=False))

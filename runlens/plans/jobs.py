@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.status import OK, normalize_status
 from runlens.operators import dashboards, expectations, quality, relational
 from runlens.plans import model
 from runlens.plans.context import Model
@@ -180,6 +181,12 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.executive_summary(Model(spark, folder).fact)
 
 
+def executive_summary_by_slicer(spark: SparkSession, folder: str, desde: _dt.date | None = None,
+                                hasta: _dt.date | None = None) -> DataFrame:
+    """The overview page under every single slicer choice, of runs that started from ``desde`` to ``hasta``."""
+    return dashboards.executive_summary_by_slicer(Model(spark, folder).fact, desde, hasta)
+
+
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.monthly_trend(Model(spark, folder).fact)
 
@@ -488,3 +495,54 @@ def error_remarks_terms(spark: SparkSession, folder: str) -> DataFrame:
 def sample_runs_for_review(spark: SparkSession, folder: str, semilla: int = 42) -> DataFrame:
     """Random review sample of error runs: up to twenty per tool, repeatable by seed."""
     return quality.sample_error_runs(Model(spark, folder).fact, semilla)
+
+
+# ------------------------------------------------------------------ survey and name checks
+
+
+def placeholder_tax_id_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Real tax IDs, by company name, for surveyed clients that have none or a placeholder."""
+    from runlens.operators.resolve import propose_tax_ids
+
+    i = Inputs(spark, folder)
+    return propose_tax_ids(i.survey_clients, i.tax_registry)
+
+
+def compliance_lost_to_spelling(spark: SparkSession, folder: str) -> DataFrame:
+    """Ok runs that compliance misses only because client or tool is spelled otherwise than in the survey."""
+    m = Model(spark, folder)
+    return expectations.lost_to_spelling(m.fact, m.expected)
+
+
+def compliance_by_service_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's expected runs that the operators of each service line delivered."""
+    m = Model(spark, folder)
+    return expectations.compliance_by_service_line(m.fact, m.expected, m.dim_staff)
+
+
+def name_matching_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Ok runs per expected combination before and after matching client names by their first word."""
+    m = Model(spark, folder)
+    clients = m.clean_runs.select("cliente").distinct()
+    matched = cascade_match_names(spark, folder).select(F.col("cliente").alias("_listed"), "nombre_resuelto")
+    aliased = model.apply_aliases(clients.withColumn("_typed", F.col("cliente")), "cliente", m.inputs.client_aliases)
+    either = aliased.join(matched, aliased["_typed"] == matched["_listed"], "left").select(
+        "_typed", F.inline(F.array(F.struct(F.lit(False).alias("_new"), "cliente"), F.struct(
+            F.lit(True).alias("_new"), F.coalesce("nombre_resuelto", "cliente").alias("cliente")))))
+    named = model.enrich_with_clients(model.look_up_clients(either, m.inputs.tax_registry), m.dim_clients)
+    names = named.groupBy(F.col("_typed").alias("cliente")).agg(
+        F.max(F.when(~F.col("_new"), F.col("nombre_cliente_canonico"))).alias("antes"),
+        F.max(F.when(F.col("_new"), F.col("nombre_cliente_canonico"))).alias("despues"))
+    ok = model.map_processes(model.add_times(m.clean_runs), m.inputs.process_rules, "proceso").where(
+        normalize_status("estado") == OK)
+    return expectations.name_matching_impact(ok, names, m.expected)
+
+
+def check_model_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked, orphaned and keyless runs of the model's three relationships, and repeated dimension keys."""
+    m = Model(spark, folder)
+    return quality.check_relationships(m.fact, {
+        "dim_clientes": (F.col("cuit_cliente"), m.dim_clients, "cuit"),
+        "dim_herramientas": (F.col("herramienta"), m.dim_tools, "herramienta"),
+        "dim_personal": (F.lower("username"), m.dim_staff, "username"),
+    })

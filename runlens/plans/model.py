@@ -402,6 +402,12 @@ def conform_extract(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return extract.select(*exprs, *keep)
 
 
+def clean_extract(runs: DataFrame) -> DataFrame:
+    """Runs in the run-log layout with every text cell cleaned and times as given."""
+    return runs.select("id", *[
+        F.col(c) if c in ("iniciado", "finalizado") else clean_text(c).alias(c) for c in TEXT_COLUMNS])
+
+
 def merge_run_extract(clean_runs: DataFrame, extract: DataFrame) -> DataFrame:
     """Upsert the conformed extract into the cleaned run log by id.
 

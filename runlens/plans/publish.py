@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from runlens.operators import quality
 from runlens.plans import model
-from runlens.plans.context import Model
+from runlens.plans.context import ExtractModel, Model
 from runlens.session import new_work_dir, shared_dir
 from runlens.sources import store
 from runlens.sources.csv_io import read_csv, write_csv
@@ -113,18 +114,15 @@ def publish_quality_reports(spark: SparkSession, folder: str, out: str | None =
 # ------------------------------------------------------------------ full refresh
 
 
-def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
-                  generated_at: _dt.datetime | None = None) -> DataFrame:
-    """Full refresh: build and publish the five model tables and the seven reports.
+def publish_model(m: Model, base: str, generated_at: _dt.datetime | None = None) -> DataFrame:
+    """Build and publish the five model tables and the seven reports of ``m`` as one version.
 
     The fact is stored first, in the new version's folder, and every consumer (tool dimension,
     expected grid, reports) reads it there, so it is computed and written once. All twelve tables go into
     one version that is committed last; a failed refresh leaves the previous version
-    as the readable one. Returns (tabla, filas) for the five model tables.
+    as the readable one. Returns (tabla, filas) for all tables.
     """
-    out = out or new_work_dir(spark, "modelo")
-    m = Model(spark, folder)
-    version = f"{out}/published/{store.new_version()}"
+    version = f"{base}/{store.new_version()}"
     fact = write_fact(m.fact, f"{version}/fact_ejecuciones")
     requirements, dim_clients = m.requirements, m.dim_clients
     tables = {
@@ -135,12 +133,31 @@ def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
     }
     reports = quality_reports(fact, dim_clients, requirements, generated_at or _now())
     tables.update({f"reporte_{k}": v for k, v in reports.items()})
-    _, manifest = store.publish_set(
-        spark, f"{out}/published", tables, version=version, written=["fact_ejecuciones"]
-    )
+    _, manifest = store.publish_set(m.spark, base, tables, version=version, written=["fact_ejecuciones"])
+    return manifest
+
+
+def refresh_model(spark: SparkSession, folder: str, out: str | None = None,
+                  generated_at: _dt.datetime | None = None) -> DataFrame:
+    """Full refresh from the run log; (tabla, filas) for the five model tables (see ``publish_model``)."""
+    out = out or new_work_dir(spark, "modelo")
+    manifest = publish_model(Model(spark, folder), f"{out}/published", generated_at)
     return manifest.where(~F.col("tabla").startswith("reporte_"))
 
 
+def refresh_from_extract(spark: SparkSession, folder: str, out: str | None = None,
+                         generated_at: _dt.datetime | None = None) -> DataFrame:
+    """Fetch, then refresh: the database's current runs replace the run log and the model is rebuilt.
+
+    The extract first replaces the staged snapshot under ``out``; the model is built from that
+    snapshot and published as one version. Returns the published run fact.
+    """
+    out = out or new_work_dir(spark, "modelo_extracto")
+    runs = snapshot_extract(Model(spark, folder).inputs.run_extract, f"{out}/snapshot")
+    publish_model(ExtractModel(spark, folder, runs), f"{out}/published", generated_at)
+    return store.read_published(spark, f"{out}/published", "fact_ejecuciones", FACT_SCHEMA).select(*model.FACT_COLUMNS)
+
+
 def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five model tables, computed without storing them."""
     m = Model(spark, folder)
@@ -164,6 +181,37 @@ def export_model_csv(spark: SparkSession, folder: str, out: str | None = None) -
     return read_csv(spark, f"{out}/dim_clientes", DIM_CLIENTS_SCHEMA)
 
 
+STAR_COLUMNS = [
+    "tabla", "ID_Cliente", "cuit", "nombre_cliente", "cuit_es_dummy", "usa_herramienta", *model.FACT_COLUMNS,
+    "ejecuciones_esperadas",
+]
+
+
+def export_star_schema_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all five model tables as CSV and return their rows read back with declared types.
+
+    The fact is computed once; what depends on it reads its file. Each row names its ``tabla``;
+    columns that a table lacks are null.
+    """
+    out = out or new_work_dir(spark, "csv_modelo")
+    m = Model(spark, folder)
+
+    def exported(name: str, table: DataFrame) -> DataFrame:
+        write_csv(table, f"{out}/{name}")
+        return read_csv(spark, f"{out}/{name}", table.schema)
+
+    fact = exported("fact_ejecuciones", m.fact)
+    tables = {
+        "fact_ejecuciones": fact,
+        "dim_clientes": exported("dim_clientes", m.dim_clients),
+        "dim_herramientas": exported("dim_herramientas", model.build_dim_tools(m.requirements, fact)),
+        "dim_relevamiento": exported("dim_relevamiento", m.requirements),
+        "fact_esperado": exported("fact_esperado", m.expected),
+    }
+    rows = [df.withColumn("tabla", F.lit(name)) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select(*STAR_COLUMNS)
+
+
 # ------------------------------------------------------------------ extract snapshot
 
 
@@ -252,19 +300,10 @@ def merge_run_extract(spark: SparkSession, folder: str, out: str | None = None)
 def fact_rows_for_runs(runs: DataFrame, aliases: DataFrame, registry: DataFrame, rules: DataFrame,
                        dim_clients: DataFrame) -> DataFrame:
     """Fact rows for merged run rows whose times are already timestamps."""
-    cleaned = runs.select(
-        "id", *[F.col(c) if c in ("iniciado", "finalizado") else _clean(c) for c in model.TEXT_COLUMNS]
-    )
-    staged = model.stage_runs(cleaned, aliases, registry, parse_times=False)
+    staged = model.stage_runs(model.clean_extract(runs), aliases, registry, parse_times=False)
     return model.build_fact_runs(staged, rules, dim_clients)
 
 
-def _clean(c: str):
-    from runlens.functions.text import clean_text
-
-    return clean_text(c).alias(c)
-
-
 def fact_from_merged_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Bring the stored fact up to date with the extract, rewriting only changed months.
 
