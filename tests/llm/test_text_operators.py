@@ -165,11 +165,33 @@ def test_similar_lines_keep_their_first(docs, empty):
     left = [r.text for r in lines.without_lines(docs, marked).collect()]
     found = [line for text in left if text for line in text.split("\n")]
     assert sum("stone bridge" in line for line in found) == 2  # of four copies and a variant, and a shorter line
-    assert found.count("A line that stands alone.") == 1 and found.count("okay") == 2  # short lines stay
+    assert found.count("A line that stands alone.") == 1 and found.count("okay") == 1  # short copies go too
     assert lines.without_lines(docs, marked).columns == docs.columns
     assert lines.duplicate_lines(empty).count() == 0
 
 
+def test_similar_lines_equal_brute_force(spark):
+    pick = np.random.default_rng(5)
+    words = ["".join(pick.choice(list("aeiourstln"), pick.integers(2, 9))) for _ in range(400)]
+    made = [" ".join(pick.choice(words, 40)) for _ in range(300)]
+    for base in made[:40] + made[:1] * 400:  # variants of some lines, hundreds of one
+        parts = base.split(" ")
+        for at in pick.integers(0, 40, pick.integers(1, 4)):
+            parts[at] = words[pick.integers(400)]
+        made.append(" ".join(parts))
+    made += ["short", "", "short", made[3], "tiny", " ", ""]
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").coalesce(1)
+    sets = [{m[i:i + lines.SHINGLE] for i in range(len(m) - lines.SHINGLE + 1)} or {m} for m in made]
+    root = list(range(len(made)))
+    for i, j in combinations(range(len(made)), 2):
+        both = len(sets[i] & sets[j])
+        if root[i] != root[j] and made[i].strip() and both >= lines.SIMILARITY * (len(sets[i]) + len(sets[j]) - both):
+            root = [root[i] if r == root[j] else r for r in root]
+    want = {i for i, r in enumerate(root) if root.index(r) != i}
+    gone = {r.doc_id for r in lines.duplicate_lines(table).where("size(removed) > 0").collect()}
+    assert gone <= want and len(gone) >= 0.99 * len(want) > 100
+
+
 def test_lines_are_compared_at_every_character(spark):
     texts = ["We went to Paris", "We went to Panama", "Total number of participants: 125", "Total number of participants: 380",
              "The committee met on Tuesday to discuss the budget for 2021", "The committee met on Tuesday to discuss the budget for 2022",
