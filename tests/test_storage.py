@@ -154,3 +154,12 @@ def test_second_fact_update_keeps_untouched_months(spark, sf001):
     again = publish.fact_from_merged_runs(spark, sf001, out=out)
     assert diff(again.collect(), rows) == ""
     assert set(again.inputFiles()) == files  # nothing changed, so nothing is rewritten
+
+
+def test_refresh_from_extract_builds_the_fact_on_the_extract_alone(spark, sf001):
+    got = publish.refresh_from_extract(spark, sf001)
+    m = Model(spark, sf001)
+    i = m.inputs
+    want = publish.fact_rows_for_runs(model.conform_extract(i.run_extract), i.client_aliases, i.tax_registry,
+                                      i.process_rules, m.dim_clients)
+    assert diff(got.collect(), want.collect()) == ""
