@@ -20,7 +20,7 @@ from runlens.functions.measures import (
     pct_text,
     total_runs,
 )
-from runlens.functions.text import clean_tax_id, is_placeholder_id, strip_text
+from runlens.functions.text import clean_tax_id, clean_text, is_placeholder_id, strip_text
 from runlens.functions.timeparts import is_bad_timestamp_text, parse_timestamp, signed_seconds
 
 
@@ -341,3 +341,38 @@ def check_relationships(fact: DataFrame, dimensions: dict[str, tuple[Column, Dat
     return every.join(sums, "relacion", "left").join(repeated, "relacion", "left").select("relacion", *[
         F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
         for c in ("filas", "sin_clave", "enlazadas", "huerfanas", "claves_huerfanas", "claves_repetidas")])
+
+
+def validate_mapping_rules(aliases: DataFrame, rules: DataFrame, clean_runs: DataFrame,
+                           requirements: DataFrame) -> DataFrame:
+    """How many runs each alias and process rule touches, and whether its target is spelled as in the survey.
+
+    A target that the survey lacks gets the surveyed spelling that differs only in case, accents or
+    spacing, if there is exactly one. The rule tables do not grow and are broadcast; runs and survey rows
+    that no rule concerns are dropped before anything is shuffled.
+    """
+    from runlens.operators.resolve import folded
+
+    def rule(kind: str, key: str, target: str) -> Column:
+        return F.struct(F.lit(kind).alias("regla"), clean_text(key).alias("clave"), F.col(target).alias("destino"))
+
+    listed = aliases.select(F.inline(F.array(rule("cliente", "variante", "canonico")))).union(
+        rules.select(F.inline(F.array(rule("proceso", "proceso", "herramienta"))))).distinct()
+    small = F.broadcast(listed.withColumn("_like", folded(F.col("destino"))))
+
+    def values(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("_kind"), F.col(c).alias("_value")) for kind, c in columns])))
+
+    touched = values(clean_runs, ("cliente", "cliente"), ("proceso", "proceso"))
+    runs = touched.join(small, (F.col("regla") == F.col("_kind")) & (F.col("clave") == F.col("_value")))
+    surveyed = values(requirements, ("cliente", "nombre_cliente"), ("cliente", "cuit"), ("proceso", "herramienta")).where(
+        "_value <> ''")
+    alike = surveyed.join(small, (F.col("regla") == F.col("_kind")) & (F.col("_like") == folded(F.col("_value"))))
+    key, none = ["regla", "clave", "destino"], F.lit(None).cast("string").alias("_value")
+    every = listed.select(*key, F.lit(0).alias("_n"), none).union(runs.select(*key, F.lit(1), none)).union(
+        alike.select(*key, F.lit(0), "_value"))
+    exact = F.coalesce(F.bool_or(F.col("_value") == F.col("destino")), F.lit(False))
+    one = F.when(F.min("_value") == F.max("_value"), F.min("_value"))
+    return every.groupBy(*key).agg(F.sum("_n").cast("bigint").alias("corridas"), exact.alias("destino_relevado"),
+                                   F.when(~exact, one).alias("sugerencia"))

@@ -105,3 +105,13 @@ def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | No
     ascending = ascending or [True] * len(keys)
     order = [F.asc_nulls_last(k) if a else F.desc_nulls_last(k) for k, a in zip(keys, ascending)]
     return df.orderBy(*order)
+
+
+def spread_nulls(key: Column | str, by: Column | str) -> Column:
+    """A text key for the left side of an outer join, with nulls spread over the cluster by ``by``.
+
+    Null keys match nothing, yet a shuffle would send all of their rows to one task. Here each gets one
+    of many values that start with a zero character, which no name or ID does.
+    """
+    apart = F.concat(F.lit("\0"), F.pmod(F.xxhash64(by), F.lit(100_000)).cast("string"))
+    return F.coalesce(F.col(key) if isinstance(key, str) else key, apart)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.text import clean_tax_id, clean_text, fold_accents, is_placeholder_id, strip_text
+from runlens.functions.text import classify_client, clean_tax_id, clean_text, fold_accents, is_placeholder_id, strip_text
 from runlens.operators.components import connected_components
 from runlens.session import shared_dir
 
@@ -91,6 +91,37 @@ def propose_tax_ids(clients: DataFrame, registry: DataFrame) -> DataFrame:
         F.when(F.col("_n") == 1, F.col("_id")).alias("cuit_propuesto"))
 
 
+def find_tax_ids(names: DataFrame, clients: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add cuit and origen to client fields in ``cliente``, with aliases already applied.
+
+    ``origen`` tells where the tax ID comes from: the field itself ('cuit'), the survey ('relevamiento') or
+    the tax registry ('registro'). Fields without a client are 'vacio', names with several tax IDs in the
+    first source that has any 'ambiguo', unknown names 'ninguno'; these have no tax ID. Names compare without
+    regard to case and spacing. Placeholders and other malformed tax IDs don't count.
+    """
+    def name_key(c):
+        return clean_text(F.upper(c))
+
+    def valid(c):
+        tax_id = clean_tax_id(c)
+        return F.when(tax_id.rlike("^[0-9]{10,11}$") & ~is_placeholder_id(tax_id), tax_id)
+
+    def known(source: DataFrame, name: str, tax_id: str, prefix: str) -> DataFrame:
+        rows = source.select(name_key(F.col(name)).alias(f"{prefix}_key"), valid(F.col(tax_id)).alias("_id"))
+        return rows.where(f"{prefix}_key <> '' and _id is not null").groupBy(f"{prefix}_key").agg(
+            F.min("_id").alias(f"{prefix}_id"), (F.min("_id") != F.max("_id")).alias(f"{prefix}_several"))
+
+    survey, registered = known(clients, "Cliente", "Cuit", "_s"), known(registry, "razon_social", "RFC", "_r")
+    own, key = valid(F.col("cliente")), name_key(F.col("cliente"))
+    found = names.join(survey, key == survey["_s_key"], "left").join(registered, key == registered["_r_key"], "left")
+    origin = (F.when(classify_client("cliente") == "VACIO", "vacio").when(own.isNotNull(), "cuit")
+              .when(F.coalesce("_s_several", "_r_several"), "ambiguo").when(F.col("_s_id").isNotNull(), "relevamiento")
+              .when(F.col("_r_id").isNotNull(), "registro").otherwise("ninguno"))
+    tax_id = F.when(F.col("origen") == "cuit", own).when(F.col("origen") == "relevamiento", F.col("_s_id")).when(
+        F.col("origen") == "registro", F.col("_r_id"))
+    return found.withColumn("origen", origin).select(*names.columns, tax_id.alias("cuit"), "origen")
+
+
 def folded(c):
     """Loose comparison form: lower-cased, accents removed, whitespace collapsed."""
     return clean_text(fold_accents(F.lower(c)))

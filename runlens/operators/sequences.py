@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.status import ERROR, OK
 from runlens.functions.timeparts import signed_seconds
 
 # Default width of id buckets: at most this many runs per bucket.
@@ -270,3 +271,28 @@ def rolling_success_rate_weekly(fact: DataFrame, weeks: int = 4) -> DataFrame:
         F.col("total_4s").cast("bigint").alias("total_4s"), F.col("exitosas_4s").cast("bigint").alias("exitosas_4s"),
         (F.col("exitosas_4s") / F.col("total_4s") * F.lit(100.0)).alias("tasa_4s"),
     )
+
+
+# ------------------------------------------------------------------ recovery of failed runs
+
+
+def error_recovery(fact: DataFrame) -> DataFrame:
+    """For every failed run, the next ok run of the same process and client; null while there is none.
+
+    Runs without a start, process or client take no part; the empty client is one of its own.
+    Copies of a run count once. A day's runs are scanned in one window, later days through their
+    first ok run.
+    """
+    keys = ["proceso_original", "nombre_cliente_canonico"]
+    runs = fact.select("id", *keys, "iniciado", "estado_normalizado").where(
+        F.col("estado_normalizado").isin(OK, ERROR)).dropna(subset=["iniciado", *keys]).dropDuplicates(["id"])
+    ok = F.col("estado_normalizado") == OK
+    runs = runs.withColumn("_day", F.to_date("iniciado")).withColumn("_ok", F.when(ok, F.struct("iniciado", "id")))
+    # Backwards in time, and failures first, so that an ok run of the same moment doesn't count as later.
+    later = Window.partitionBy(*keys, "_day").orderBy(F.desc("iniciado"), ok).rowsBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy(*keys, "_day").agg(F.min("_ok").alias("_first")).select(
+        *keys, "_day", F.min("_first").over(later_days).alias("_next_day"))
+    found = runs.withColumn("_same_day", F.min("_ok").over(later)).where(~ok).join(days, [*keys, "_day"])
+    success = F.coalesce("_same_day", "_next_day")
+    return found.select("id", *keys, "iniciado", success["id"].alias("id_exito"), success["iniciado"].alias("exito"))

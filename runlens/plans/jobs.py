@@ -546,3 +546,16 @@ def check_model_relationships(spark: SparkSession, folder: str) -> DataFrame:
         "dim_herramientas": (F.col("herramienta"), m.dim_tools, "herramienta"),
         "dim_personal": (F.lower("username"), m.dim_staff, "username"),
     })
+
+
+def validate_mapping_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias and process rules with the runs they touch and their targets checked against the survey."""
+    m = Model(spark, folder)
+    return quality.validate_mapping_rules(m.inputs.client_aliases, m.inputs.process_rules, m.clean_runs, m.requirements)
+
+
+def error_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """When the same process next ran ok for the same client, for every failed run."""
+    from runlens.operators import sequences
+
+    return sequences.error_recovery(Model(spark, folder).fact)

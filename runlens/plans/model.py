@@ -36,7 +36,7 @@ from runlens.functions.timeparts import (
     iso_week,
     parse_timestamp,
 )
-from runlens.operators.relational import distinct_values, keep_first, sort_rows, union_with_precedence
+from runlens.operators.relational import distinct_values, keep_first, sort_rows, spread_nulls, union_with_precedence
 from runlens.sources.tables import RUN_LOG_COLUMNS
 
 TEXT_COLUMNS = [c for c, t in RUN_LOG_COLUMNS if t == "string"]
@@ -133,7 +133,8 @@ def look_up_clients(runs: DataFrame, registry: DataFrame, per_distinct_name: boo
         )
     else:
         resolved = lookup.select(F.col("clave").alias("_rk"), F.col("cuit").alias("_registry_cuit"))
-    df = df.join(resolved, df["_name_key"] == resolved["_rk"], "left")
+    row = "id" if "id" in df.columns else "cliente"
+    df = df.join(resolved, spread_nulls("_name_key", row) == resolved["_rk"], "left")
     kind = F.col("tipo_cliente")
     return df.withColumns(
         {
@@ -225,6 +226,7 @@ def enrich_with_clients(df: DataFrame, dim_clients: DataFrame) -> DataFrame:
         F.col("gerente_responsable").alias("_dim_manager"),
     ).where(F.col("_dim_cuit") != "")
     key = F.when(F.col("cuit_cliente") != "", F.col("cuit_cliente"))
+    key = spread_nulls(key, "id" if "id" in df.columns else "cliente_nombre")
     joined = df.join(dim, key == dim["_dim_cuit"], "left")
     matched = F.col("_dim_cuit").isNotNull()
     return joined.withColumns(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from runlens.operators import quality
+from runlens.operators.relational import spread_nulls
 from runlens.plans import model
 from runlens.plans.context import ExtractModel, Model
 from runlens.session import new_work_dir, shared_dir
@@ -384,3 +385,30 @@ def store_quarantine(spark: SparkSession, folder: str, out: str | None = None) -
     store.overwrite_atomically(quality.quarantine_bad_timestamps(Model(spark, folder).clean_runs), base)
     return store.read_published(spark, base, "data",
                                 "id bigint, iniciado string, finalizado string, campo string")
+
+
+MIGRATED_LOG_SCHEMA = CLEAN_LOG_SCHEMA + ", cliente_anterior string, origen string"
+
+
+def migrate_clients_to_tax_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the run log with tax IDs in place of typed client names, and list what became of each run's client.
+
+    Names are looked up in the survey, then in the tax registry (see ``resolve.find_tax_ids``), once per
+    distinct name. A client without one certain tax ID stays as typed; an empty one becomes null. The
+    stored log has one row per run: its nine columns, then the former client and the origin of the new one.
+    """
+    from runlens.operators.resolve import find_tax_ids
+
+    base = out or new_work_dir(spark, "migrated_log")
+    m = Model(spark, folder)
+    runs = m.clean_runs.dropDuplicates(["id"])
+    typed = m.clean_runs.select("cliente").where("cliente is not null").distinct().withColumn("_typed", F.col("cliente"))
+    names = find_tax_ids(model.apply_aliases(typed, "cliente", m.inputs.client_aliases), m.inputs.survey_clients,
+                         m.inputs.tax_registry).select("_typed", "cuit", "origen")
+    found = runs.join(names, spread_nulls("cliente", "id") == names["_typed"], "left").withColumns(
+        {"cliente_anterior": F.col("cliente"), "origen": F.coalesce("origen", F.lit("vacio"))})
+    client = F.when(F.col("origen") != "vacio", F.coalesce("cuit", "cliente"))
+    store.overwrite_atomically(found.withColumn("cliente", client).select(
+        *m.clean_runs.columns, "cliente_anterior", "origen"), base)
+    return store.read_published(spark, base, "data", MIGRATED_LOG_SCHEMA).select(
+        "id", "cliente_anterior", F.col("cliente").alias("cliente_nuevo"), "origen")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.status import decode_status_code, normalize_status
+from runlens.functions.status import ERROR, OK, decode_status_code, normalize_status
+from runlens.functions.timeparts import calendar_month, calendar_year
 from runlens.plans import model
 from runlens.plans.context import Model
 from runlens.plans.publish import ID_RANGE_WIDTH, STORED_RUNS_SCHEMA, take_in_log
@@ -79,3 +80,35 @@ def status_periods(changes: DataFrame) -> DataFrame:
 def run_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The status periods of every run in ``run_versions``."""
     return status_periods(Inputs(spark, folder).run_versions)
+
+
+def restated_months(changes: DataFrame) -> DataFrame:
+    """Each month's runs by status as they stood when the month closed, and as they stand now.
+
+    A month closes at the midnight that begins the next one; the state of a run then is its last from
+    before that moment. ``corregidas`` counts the runs that have since entered or left the month or
+    changed their status. One shuffle by run finds every state that counts.
+    """
+    state = F.struct(calendar_year("iniciado").alias("anio"), calendar_month("iniciado").alias("mes"),
+                     normalize_status(decode_status_code("estado")).alias("estado"),
+                     F.add_months(F.trunc("iniciado", "month"), 1).cast("timestamp_ntz").alias("cierre"))
+    states = changes.repartition("id").groupBy("id", "cambiado").agg(F.max_by(state, "cambio").alias("state"))
+    until = F.lead("cambiado").over(Window.partitionBy("id").orderBy("cambiado"))
+    placed = states.withColumn("until", until).select("id", "cambiado", "until", "state.*").where("mes is not null")
+    closing = (F.col("cambiado") < F.col("cierre")) & (F.col("until").isNull() | (F.col("until") >= F.col("cierre")))
+    # A run has at most one state at a month's close and one now; the struct tells no state from no status.
+    runs = placed.withColumns({"closing": closing, "current": F.col("until").isNull()}).where("closing or current").groupBy(
+        "id", "anio", "mes").agg(F.max(F.when(F.col("closing"), F.struct("estado"))).alias("antes"),
+                                 F.max(F.when(F.col("current"), F.struct("estado"))).alias("ahora"))
+
+    def counts(at: str, name: str) -> list:
+        return [F.count(at).alias(f"total_{name}"), F.count_if(F.col(at)["estado"] == OK).alias(f"exitosas_{name}"),
+                F.count_if(F.col(at)["estado"] == ERROR).alias(f"erroneas_{name}")]
+
+    return runs.groupBy("anio", "mes").agg(*counts("antes", "cierre"), *counts("ahora", "actual"),
+                                           F.count_if(~F.col("antes").eqNullSafe(F.col("ahora"))).alias("corregidas"))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the figures of each month in ``run_versions`` changed after its close."""
+    return restated_months(Inputs(spark, folder).run_versions)
