@@ -58,9 +58,10 @@ class Model:
 class ExtractModel(Model):
     """The same model over runs extracted from the monitoring database, whose times are timestamps."""
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, inputs: Inputs | None = None):
         super().__init__(spark, folder)
         self.runs = runs
+        self.inputs = inputs or self.inputs
 
     @cached_property
     def clean_runs(self) -> DataFrame:

@@ -22,6 +22,8 @@ from runlens.plans.context import ExtractModel, Model
 from runlens.session import new_work_dir, shared_dir
 from runlens.sources import store
 from runlens.sources.csv_io import read_csv, write_csv
+from runlens.sources.tables import SCHEMAS, GivenInputs, Inputs
+from runlens.sources.workbook import read_sheet
 
 FACT_SCHEMA = (
     "id bigint, username string, proceso_original string, herramienta string, "
@@ -154,11 +156,40 @@ def refresh_from_extract(spark: SparkSession, folder: str, out: str | None = Non
     snapshot and published as one version. Returns the published run fact.
     """
     out = out or new_work_dir(spark, "modelo_extracto")
-    runs = snapshot_extract(Model(spark, folder).inputs.run_extract, f"{out}/snapshot")
-    publish_model(ExtractModel(spark, folder, runs), f"{out}/published", generated_at)
+    return _refresh_from_runs(Inputs(spark, folder), Inputs(spark, folder).run_extract, out, generated_at)
+
+
+def _refresh_from_runs(inputs: Inputs, extract: DataFrame, out: str, generated_at: _dt.datetime | None) -> DataFrame:
+    spark = inputs.spark
+    runs = snapshot_extract(extract, f"{out}/snapshot")
+    publish_model(ExtractModel(spark, inputs.folder, runs, inputs), f"{out}/published", generated_at)
     return store.read_published(spark, f"{out}/published", "fact_ejecuciones", FACT_SCHEMA).select(*model.FACT_COLUMNS)
 
 
+def refresh_from_workbooks(spark: SparkSession, workbooks: str, folder: str, out: str | None = None,
+                           generated_at: _dt.datetime | None = None) -> DataFrame:
+    """Refresh the model from the workbooks that a team keeps, and return the published run fact.
+
+    ``workbooks`` holds the folders ``monitoring`` (runs as exported from the database, sheet run_extract),
+    ``survey`` (sheets survey_clients and survey_usage) and ``registry`` (sheet tax_registry); ``folder``
+    holds the rule tables. Sheets may go on in further files, in the order of the files' names. Each
+    workbook is parsed once, and its rows are stored under ``out`` before the model is built from them.
+    """
+    out = out or new_work_dir(spark, "modelo_planillas")
+
+    def sheet(place: str, name: str) -> DataFrame:
+        columns = [(c, t) for c, t in SCHEMAS[name] if c != "_pos"]
+        rows = read_sheet(spark, f"{workbooks}/{place}", name, columns)
+        return rows.select(F.struct("_file", "_row").alias("_pos"), *[c for c, _ in columns])  # sorts like a position
+
+    places = {"survey_clients": "survey", "survey_usage": "survey", "tax_registry": "registry"}
+    store.publish_set(spark, f"{out}/sheets", {name: sheet(place, name) for name, place in places.items()})
+    given = {name: store.read_published(spark, f"{out}/sheets", name) for name in places}
+    log = [tuple(c.split()) for c in RUNS_SCHEMA.split(", ")]
+    runs = read_sheet(spark, f"{workbooks}/monitoring", "run_extract", log).drop("_file", "_row")
+    return _refresh_from_runs(GivenInputs(spark, folder, given), runs, out, generated_at)
+
+
 def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five model tables, computed without storing them."""
     m = Model(spark, folder)
@@ -218,8 +249,6 @@ def export_star_schema_csv(spark: SparkSession, folder: str, out: str | None = N
 
 def extract_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The extract in the run-log layout (computed, not stored)."""
-    from runlens.sources.tables import Inputs
-
     return model.conform_extract(Inputs(spark, folder).run_extract)
 
 
@@ -238,7 +267,7 @@ def extract_snapshot_jdbc(spark: SparkSession, url: str, table: str, base: str,
                           num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
     """Extract the monitoring table over JDBC in parallel id ranges and snapshot it."""
     from runlens.sources.jdbc import read_by_id_ranges
-    from runlens.sources.tables import SCHEMAS, conform
+    from runlens.sources.tables import conform
 
     raw = read_by_id_ranges(spark, url, table, num_partitions, properties=properties)
     lowered = raw.toDF(*[c.lower() if c.lower() != "id_cliente" else c for c in raw.columns])

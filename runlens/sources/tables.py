@@ -194,3 +194,14 @@ class Inputs:
     @cached_property
     def tool_frequency(self) -> DataFrame:
         return self.table("tool_frequency")
+
+
+class GivenInputs(Inputs):
+    """Input tables of which some are given, whatever they were read from; the folder holds the others."""
+
+    def __init__(self, spark: SparkSession, folder: str, given: dict[str, DataFrame]):
+        super().__init__(spark, folder)
+        self.given = given
+
+    def table(self, name: str) -> DataFrame:
+        return self.given[name] if name in self.given else super().table(name)

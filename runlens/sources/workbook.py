@@ -3,26 +3,67 @@
 Spark has no spreadsheet source, so each workbook is read as a binary file and parsed
 inside the task that reads it (``mapInPandas``): files are spread over the executors,
 and the cells become rows with the file name and the sheet row position. Sheets are
-Office Open XML: shared or inline strings, numbers, booleans; skipped cells are null.
+Office Open XML: shared or inline strings, numbers, booleans; skipped cells are null. A date is
+a day number that only the cell's number format marks as one; it is read as ISO text.
 A single workbook cannot be split, so very large logs belong in Parquet or a database.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.timeparts import parse_timestamp
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 
 
+MAIN = f"{{{NS['m']}}}"
+
+# Numbers of the built-in formats for dates and times of day, those of East Asian locales included.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
+# Parts of a format code that are no date fields: quoted and escaped text, padding, colours, locales.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def is_date_format(code: str) -> bool:
+    """Whether a number format shows dates or times; elapsed times such as ``[h]:mm`` are numbers."""
+    first = code.split(";")[0]
+    return not re.search(r"\[[hms]+\]", first, re.I) and re.search("[ymdhs]", _FORMAT_TEXT.sub("", first), re.I) is not None
+
+
+def date_styles(styles: bytes) -> set[int]:
+    """Numbers of the cell styles whose format is a date's."""
+    root = ET.fromstring(styles)
+    own = {int(f.get("numFmtId")): is_date_format(f.get("formatCode", "")) for f in root.iter(f"{MAIN}numFmt")}
+    formats = [int(xf.get("numFmtId", "0")) for xf in root.findall("m:cellXfs/m:xf", NS)]
+    return {i for i, f in enumerate(formats) if own.get(f, f in DATE_FORMATS)}
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """A day number as ISO text, to the nearest microsecond; numbers outside the calendar stay as they are.
+
+    Day 1 is 1 January 1900, and day 60 the 29 February which that year didn't have.
+    """
+    days = Decimal(serial)
+    first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+    try:
+        return (first + dt.timedelta(microseconds=round(days * 86_400_000_000))).isoformat(" ")
+    except OverflowError:
+        return serial
+
+
 def _col_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
@@ -32,7 +73,8 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    text = "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)  # characters that XML cannot hold
 
 
 def sheet_rows(content: bytes, sheet: str | None = None) -> list[list[str | None]]:
@@ -43,7 +85,10 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> list[list[str | None
         if "xl/sharedStrings.xml" in names:
             root = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", NS)]
+        dates = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         wb = ET.fromstring(z.read("xl/workbook.xml"))
+        properties = wb.find("m:workbookPr", NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", NS)}
         sheets = wb.findall("m:sheets/m:sheet", NS)
@@ -67,6 +112,8 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> list[list[str | None
                 values[idx] = shared[int(v.text)]
             elif kind == "b" and v is not None:
                 values[idx] = "True" if v.text == "1" else "False"
+            elif v is not None and v.text and kind in (None, "n") and int(c.get("s", "0")) in dates:
+                values[idx] = date_text(v.text, from_1904)
             else:
                 values[idx] = v.text if v is not None else None
         width = max(values) + 1 if values else 0
@@ -114,6 +161,8 @@ def _typed(c, spark_type: str):
         return F.coalesce(c.try_cast(spark_type), c.try_cast("decimal(38,6)").cast(spark_type))
     if spark_type == "boolean":
         return F.when(F.upper(c).isin("TRUE", "1"), True).when(F.upper(c).isin("FALSE", "0"), False)
+    if spark_type == "timestamp_ntz":
+        return parse_timestamp(c)
     return c.cast(spark_type)
 
 
