@@ -93,7 +93,11 @@ def nearest(vectors: DataFrame, queries, k: int = 10, curves: int = 8, ranges: i
     columns = [f"c{i}" for i in range(curves)]
     schema = "vec_id long, v array<double>, " + ", ".join(f"{c} long" for c in columns)
     rows = checkpointed(first.select("vec_id", "v").mapInArrow(keys, schema))
-    bounds = rows.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    indexed = rows.count()
+    # A range holds enough rows for all neighbours, so that small tables are searched whole.
+    ranges = max(1, min(ranges, indexed // (2 * (k + 1))))
+    cuts = rows.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    bounds = [sorted(set(c)) for c in cuts] or [[] for _ in columns]  # equal bounds would leave ranges empty
 
     def placed(df: DataFrame) -> DataFrame:
         place = [F.struct(F.lit(i).alias("curve"), sum(

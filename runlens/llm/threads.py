@@ -54,16 +54,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns conversation_id (the first message's id), depth (replies above this one), sent,
     message_id, parent_id, role and text without quotations; sort a conversation by depth and
     sent for reading. A reply belongs to the latest earlier message whose own text, whole or in
-    one paragraph, is its first outermost quoted passage that is known. Messages that quote
-    nothing known start a conversation. Null texts are empty; rows that repeat a message_id count
+    one paragraph, is its first outermost quoted passage that is known; if none of that level is, the
+    next deeper level decides. Messages that quote nothing known start a conversation. Null texts are empty; rows that repeat a message_id count
     once, and rows without one are left out.
     """
     def rows(source) -> Iterator[tuple]:
         for message_id, sent, role, raw in source:
             own, passages = split_quotes((raw or b"").decode())
             said = {passage_hash(part) for part in (own, *re.split(r"\n\s*\n", own))} - {None}
-            outer = min((level for level, _ in passages), default=0)
-            quoted = [h for level, part in passages if level == outer and (h := passage_hash(part)) is not None]
+            outermost_first = sorted(passages, key=lambda passage: passage[0])
+            quoted = [h for _, part in outermost_first if (h := passage_hash(part)) is not None]
             yield message_id, sent, role and role.decode(), own, sorted(said), quoted
 
     parsed = map_texts(messages.where("message_id is not null").dropDuplicates(["message_id"]), rows, (
@@ -94,7 +94,8 @@ def _parents(parsed: DataFrame) -> DataFrame:
     last = events.groupBy("passage", "period").agg(F.max(saying).alias("last"))
     earlier = last.select("passage", "period", F.max("last").over(
         Window.partitionBy("passage").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
-    order = Window.partitionBy("passage", "period").orderBy("sent", "message_id").rowsBetween(
+    # What a message quotes comes before what it says, for it may repeat the quotation.
+    order = Window.partitionBy("passage", "period").orderBy("sent", "message_id", F.col("nth").isNull()).rowsBetween(
         Window.unboundedPreceding, -1)
     found = events.withColumn("latest", F.max(saying).over(order)).where("nth is not null").join(
         earlier, ["passage", "period"]).withColumn("source", F.coalesce("latest", "earlier")["message_id"])

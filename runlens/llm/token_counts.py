@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from runlens.llm.bpe import WORDS, Chunks, is_plain
 from runlens.llm.tables import map_texts, read
 
 CONTEXT = 2048
+_SPACES = re.compile(r"[ \t\r\n]+")
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -74,13 +76,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             rest = [w for w in words if w not in whole]
             return len(words) - len(rest) + sum(len(merges.encode_ordinary(w + "\0")) for w in rest)
 
+        def encoded(text: str) -> int:
+            return len(tokenizer.encode(text, add_special_tokens=False).ids)
+
         cost = Chunks(cut)
         for doc_id, raw in texts:
             text = (raw or b"").decode()
             if is_plain(text):
                 n = sum(map(cost.__getitem__, text.lower().split()))
+            elif "<|" in text:  # special tokens are found before words are
+                n = encoded(text)
             else:
-                n = len(tokenizer.encode(text, add_special_tokens=False).ids)
+                n = sum(cost[chunk.lower()] if is_plain(chunk) else encoded(chunk) for chunk in _SPACES.split(text))
             yield doc_id, len(raw or b""), n
 
     return map_texts(docs, rows, "doc_id long, n_bytes long, n_tokens long")
