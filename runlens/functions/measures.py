@@ -16,16 +16,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def total_runs() -> Column:
-    return F.count(F.lit(1))
+def runs_where(condition: Column, copies: str | None = None) -> Column:
+    """Runs that meet a condition; ``copies`` names the column that says how many runs a row stands for."""
+    if copies is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(copies))), F.lit(0).cast("bigint"))
 
 
-def ok_runs(status: str = "estado_normalizado") -> Column:
-    return F.count_if(is_ok(status))
+def total_runs(copies: str | None = None) -> Column:
+    return F.count(F.lit(1)) if copies is None else runs_where(F.lit(True), copies)
 
 
-def error_runs(status: str = "estado_normalizado") -> Column:
-    return F.count_if(is_error(status))
+def ok_runs(status: str = "estado_normalizado", copies: str | None = None) -> Column:
+    return runs_where(is_ok(status), copies)
+
+
+def error_runs(status: str = "estado_normalizado", copies: str | None = None) -> Column:
+    return runs_where(is_error(status), copies)
 
 
 def distinct_clients(name: str = "nombre_cliente_canonico") -> Column:

@@ -266,31 +266,24 @@ def runs_of_expected_pairs(fact: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-# Upper bound on tool columns of the compliance matrix (tools are a short survey list).
-MAX_MATRIX_TOOLS = 500
+def compliance_cells(avse: DataFrame) -> DataFrame:
+    """Period-aligned compliance of each client and tool over all months, one row per pair."""
+    pairs = avse.groupBy("nombre_cliente", "herramienta").agg(
+        F.sum("esperadas").cast("bigint").alias("esperadas"), F.sum("exitosas").cast("bigint").alias("exitosas"))
+    return pairs.withColumn("cumplimiento", pct_or_zero(F.col("exitosas"), F.col("esperadas")))
 
 
 def compliance_matrix(avse: DataFrame) -> DataFrame:
-    """Client by tool matrix of period-aligned compliance, one column per expected tool.
+    """``compliance_cells`` laid out for display: a row per client, a column per expected tool.
 
-    Each cell is ok runs over expected runs (x100) for the client and tool over all
-    months; the last columns are the client's totals. The tool list is read first and
-    passed to ``pivot`` explicitly, which keeps the pivot a single aggregation; its size
-    is checked against a bound.
+    The last columns are the client's totals. The tool names are read first and passed to ``pivot``,
+    which makes the matrix one aggregation; for further work, use the cells.
     """
     shared_dir(avse.sparkSession)
-    pair = avse.groupBy("nombre_cliente", "herramienta").agg(
-        F.sum("esperadas").alias("esperadas"), F.sum("exitosas").alias("exitosas"))
-    # One row per client and tool: small, reused three times, so stored once.
-    pair = pair.checkpoint(eager=True)
-    tools = sorted(r[0] for r in pair.select("herramienta").where(F.col("herramienta").isNotNull())
-                   .distinct().collect())
-    if len(tools) > MAX_MATRIX_TOOLS:
-        raise ValueError(f"more than {MAX_MATRIX_TOOLS} tools for the compliance matrix")
-    cells = pair.groupBy("nombre_cliente").pivot("herramienta", tools).agg(
-        F.first(pct_or_zero(F.col("exitosas"), F.col("esperadas"))))
-    totals = pair.groupBy(F.col("nombre_cliente").alias("_n")).agg(
-        F.sum("esperadas").cast("bigint").alias("esperadas_total"),
-        F.sum("exitosas").cast("bigint").alias("exitosas_total"))
-    j = cells.join(totals, cells["nombre_cliente"].eqNullSafe(totals["_n"])).drop("_n")
+    cells = compliance_cells(avse).checkpoint()  # a row per client and tool, read twice
+    tools = sorted(r[0] for r in cells.select("herramienta").where("herramienta is not null").distinct().collect())
+    matrix = cells.groupBy("nombre_cliente").pivot("herramienta", tools).agg(F.first("cumplimiento"))
+    totals = cells.groupBy(F.col("nombre_cliente").alias("_n")).agg(
+        F.sum("esperadas").alias("esperadas_total"), F.sum("exitosas").alias("exitosas_total"))
+    j = matrix.join(totals, matrix["nombre_cliente"].eqNullSafe(totals["_n"])).drop("_n")
     return j.withColumn("cumplimiento_total", pct_or_zero(F.col("exitosas_total"), F.col("esperadas_total")))

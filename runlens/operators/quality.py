@@ -18,22 +18,37 @@ from runlens.functions.measures import (
     pct,
     pct_rounded,
     pct_text,
+    runs_where,
     total_runs,
 )
 from runlens.functions.text import clean_tax_id, clean_text, is_placeholder_id, strip_text
 from runlens.functions.timeparts import is_bad_timestamp_text, parse_timestamp, signed_seconds
 
 
+# What the published reports group and filter runs by.
+REPORT_COLUMNS = ["proceso_original", "herramienta", "en_relevamiento", "estado_normalizado", "tipo_cliente",
+                  "cuit_cliente", "nombre_cliente_canonico"]
+COPIES = "corridas"
+
+
+def count_runs(fact: DataFrame) -> DataFrame:
+    """The runs counted per combination of what the reports need, so that one pass serves them all.
+
+    The reports below take these rows in place of the fact, with ``copies=COPIES``.
+    """
+    return fact.groupBy(*REPORT_COLUMNS).agg(total_runs().alias(COPIES))
+
+
 def quality_summary(fact: DataFrame, dim_clients: DataFrame, requirements: DataFrame,
-                    generated_at: _dt.datetime) -> DataFrame:
+                    generated_at: _dt.datetime, copies: str | None = None) -> DataFrame:
     """Twelve (metrica, valor) lines: totals, resolved tax IDs, empty clients, ok and
     error runs with their shares, distinct survey clients and distinct surveyed tools."""
     counts = fact.agg(
-        total_runs().alias("total"),
-        F.count_if(F.col("cuit_cliente") != "").alias("con_cuit"),
-        F.count_if(F.col("tipo_cliente") == "VACIO").alias("vacio"),
-        ok_runs().alias("ok"),
-        error_runs().alias("err"),
+        total_runs(copies).alias("total"),
+        runs_where(F.col("cuit_cliente") != "", copies).alias("con_cuit"),
+        runs_where(F.col("tipo_cliente") == "VACIO", copies).alias("vacio"),
+        ok_runs(copies=copies).alias("ok"),
+        error_runs(copies=copies).alias("err"),
     )
     clients = dim_clients.select(F.count_distinct("nombre_cliente").alias("clientes")).scalar()
     tools = requirements.select(F.count_distinct("herramienta").alias("tools")).scalar()
@@ -62,67 +77,67 @@ def quality_summary(fact: DataFrame, dim_clients: DataFrame, requirements: DataF
     return counts.select(F.inline(rows)).orderBy("i").select("metrica", "valor")
 
 
-def client_kind_coverage(fact: DataFrame) -> DataFrame:
+def client_kind_coverage(fact: DataFrame, copies: str | None = None) -> DataFrame:
     """Runs and rounded share of all runs per client kind."""
     # One aggregation over every row; the total is summed from it, not from a second pass.
-    counts = fact.groupBy("tipo_cliente").agg(total_runs().alias("ejecuciones"))
+    counts = fact.groupBy("tipo_cliente").agg(total_runs(copies).alias("ejecuciones"))
     total = counts.select(F.sum("ejecuciones")).scalar()
     return counts.where(F.col("tipo_cliente").isNotNull()).select(
         "tipo_cliente", "ejecuciones", pct_rounded(F.col("ejecuciones"), total).alias("porcentaje")
     )
 
 
-def runs_without_client(fact: DataFrame) -> DataFrame:
+def runs_without_client(fact: DataFrame, copies: str | None = None) -> DataFrame:
     """Runs with an empty client per process, most first."""
     return (
         fact.where((F.col("tipo_cliente") == "VACIO") & F.col("proceso_original").isNotNull())
         .groupBy("proceso_original")
-        .agg(total_runs().alias("ejecuciones"))
+        .agg(total_runs(copies).alias("ejecuciones"))
         .orderBy(F.desc("ejecuciones"), F.asc("proceso_original"))
     )
 
 
-def out_of_scope_processes(fact: DataFrame) -> DataFrame:
+def out_of_scope_processes(fact: DataFrame, copies: str | None = None) -> DataFrame:
     """Out-of-scope runs per process and tool, most first."""
     return (
         fact.where(~F.col("en_relevamiento") & F.col("proceso_original").isNotNull()
                    & F.col("herramienta").isNotNull())
         .groupBy("proceso_original", "herramienta")
-        .agg(total_runs().alias("ejecuciones"))
+        .agg(total_runs(copies).alias("ejecuciones"))
         .orderBy(F.desc("ejecuciones"), F.asc("proceso_original"), F.asc("herramienta"))
     )
 
 
-def process_scorecard(fact: DataFrame) -> DataFrame:
+def process_scorecard(fact: DataFrame, copies: str | None = None) -> DataFrame:
     """Runs, ok and error runs and rounded success rate per process, tool and scope flag."""
     keys = ["proceso_original", "herramienta", "en_relevamiento"]
     cond = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull() & F.col(keys[2]).isNotNull()
     return (
         fact.where(cond)
         .groupBy(*keys)
-        .agg(total_runs().alias("ejecuciones"), ok_runs().alias("correctas"), error_runs().alias("erroneas"))
+        .agg(total_runs(copies).alias("ejecuciones"), ok_runs(copies=copies).alias("correctas"), error_runs(copies=copies).alias("erroneas"))
         .withColumn("tasa_exito", pct_rounded(F.col("correctas"), F.col("ejecuciones")))
         .orderBy(F.desc("ejecuciones"), *[F.asc(k) for k in keys])
     )
 
 
-def errors_by_process_client(fact: DataFrame) -> DataFrame:
+def errors_by_process_client(fact: DataFrame, copies: str | None = None) -> DataFrame:
     """Error runs per process and canonical client, most first; '' is its own client."""
     return (
         fact.where((F.col("estado_normalizado") == "Erroneo") & F.col("proceso_original").isNotNull()
                    & F.col("nombre_cliente_canonico").isNotNull())
         .groupBy("proceso_original", "nombre_cliente_canonico")
-        .agg(total_runs().alias("errores"))
+        .agg(total_runs(copies).alias("errores"))
         .orderBy(F.desc("errores"), F.asc("proceso_original"), F.asc("nombre_cliente_canonico"))
     )
 
 
-def top_clients(fact: DataFrame, k: int = 50) -> DataFrame:
+def top_clients(fact: DataFrame, k: int = 50, copies: str | None = None) -> DataFrame:
     """The k named clients with most runs, with ok, error runs and rounded success rate."""
     named = fact.where(F.col("nombre_cliente_canonico").isNotNull() & (F.col("nombre_cliente_canonico") != ""))
     return (
         named.groupBy("nombre_cliente_canonico")
-        .agg(total_runs().alias("ejecuciones"), ok_runs().alias("correctas"), error_runs().alias("erroneas"))
+        .agg(total_runs(copies).alias("ejecuciones"), ok_runs(copies=copies).alias("correctas"), error_runs(copies=copies).alias("erroneas"))
         .withColumn("tasa_exito", pct_rounded(F.col("correctas"), F.col("ejecuciones")))
         .orderBy(F.desc("ejecuciones"), F.asc("nombre_cliente_canonico"))
         .limit(k)

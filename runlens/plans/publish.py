@@ -88,28 +88,29 @@ REPORT_NAMES = [
 
 def quality_reports(fact: DataFrame, dim_clients: DataFrame, requirements: DataFrame,
                     generated_at: _dt.datetime) -> dict[str, DataFrame]:
-    """The seven quality reports, keyed by their published names."""
+    """The seven quality reports, keyed by their published names.
+
+    The fact is read once, here, and counted; every report is made from the counts.
+    """
+    shared_dir(fact.sparkSession)
+    runs, n = quality.count_runs(fact).checkpoint(), quality.COPIES
     return {
-        "resumen": quality.quality_summary(fact, dim_clients, requirements, generated_at),
-        "cobertura": quality.client_kind_coverage(fact),
-        "sin_cliente": quality.runs_without_client(fact),
-        "sin_herramienta": quality.out_of_scope_processes(fact),
-        "top_clientes": quality.top_clients(fact, 50),
-        "top_procesos": quality.process_scorecard(fact),
-        "errores": quality.errors_by_process_client(fact),
+        "resumen": quality.quality_summary(runs, dim_clients, requirements, generated_at, copies=n),
+        "cobertura": quality.client_kind_coverage(runs, copies=n),
+        "sin_cliente": quality.runs_without_client(runs, copies=n),
+        "sin_herramienta": quality.out_of_scope_processes(runs, copies=n),
+        "top_clientes": quality.top_clients(runs, 50, copies=n),
+        "top_procesos": quality.process_scorecard(runs, copies=n),
+        "errores": quality.errors_by_process_client(runs, copies=n),
     }
 
 
 def publish_quality_reports(spark: SparkSession, folder: str, out: str | None = None,
                             generated_at: _dt.datetime | None = None) -> DataFrame:
-    """Publish the seven quality reports as one committed set; (reporte, filas) per report.
-
-    The run fact is built and stored once, and every report reads the stored copy.
-    """
+    """Publish the seven quality reports as one committed set; (reporte, filas) per report."""
     out = out or new_work_dir(spark, "reportes")
     m = Model(spark, folder)
-    fact = write_fact(m.fact, f"{out}/_fact")
-    reports = quality_reports(fact, m.dim_clients, m.requirements, generated_at or _now())
+    reports = quality_reports(m.fact, m.dim_clients, m.requirements, generated_at or _now())
     _, manifest = store.publish_set(spark, f"{out}/published", reports)
     return manifest.select(F.col("tabla").alias("reporte"), "filas")
 
@@ -161,7 +162,8 @@ def refresh_from_extract(spark: SparkSession, folder: str, out: str | None = Non
 
 def _refresh_from_runs(inputs: Inputs, extract: DataFrame, out: str, generated_at: _dt.datetime | None) -> DataFrame:
     spark = inputs.spark
-    runs = snapshot_extract(extract, f"{out}/snapshot")
+    snapshot_extract(extract, f"{out}/snapshot")
+    runs = store.read_published(spark, f"{out}/snapshot", "data", RUNS_SCHEMA)  # a missing column is null
     publish_model(ExtractModel(spark, inputs.folder, runs, inputs), f"{out}/published", generated_at)
     return store.read_published(spark, f"{out}/published", "fact_ejecuciones", FACT_SCHEMA).select(*model.FACT_COLUMNS)
 
@@ -256,11 +258,12 @@ def snapshot_extract(extract: DataFrame, base: str) -> DataFrame:
     """Conform the extract and replace the staged snapshot as a whole.
 
     The new snapshot is written as a new version and becomes visible only once fully
-    written; the previous one stays readable if the write fails.
+    written; the previous one stays readable if the write fails. Columns that the extract
+    lacks are left out.
     """
-    spark = extract.sparkSession
-    store.overwrite_atomically(model.conform_extract(extract), base)
-    return store.read_published(spark, base, "data", RUNS_SCHEMA)
+    rows = model.conform_extract(extract)
+    store.overwrite_atomically(rows, base)
+    return store.read_published(extract.sparkSession, base, "data", rows.schema)
 
 
 def extract_snapshot_jdbc(spark: SparkSession, url: str, table: str, base: str,

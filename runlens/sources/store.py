@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
 
@@ -91,7 +92,7 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def read_published(spark: SparkSession, base: str, table: str, schema: str | None = None) -> DataFrame:
+def read_published(spark: SparkSession, base: str, table: str, schema: str | StructType | None = None) -> DataFrame:
     """Read one table of the newest committed version."""
     version = latest_version(spark, base)
     if version is None:
