@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -36,44 +37,36 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TABLE).split()
 
 
-def build_index(docs: DataFrame, terms: set[bytes] | None = None) -> DataFrame:
-    """Store the positions of ``terms`` (or of all words) in every document's whole text.
+def build_index(docs: DataFrame) -> DataFrame:
+    """Store the positions of all words in every document's whole text; serves any set of test items.
 
     One row per segment: its documents with their word counts, and for each term the positions
     of its occurrences, counted through the segment.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by TEST_WORDS, or None
-
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = dict(zip(wanted.value or (), range(len(wanted.value or ()))))
+        numbers: dict[bytes, int] = {}
         ids, counts, found, at = [], [], [], 0
         name = TaskContext.get().partitionId() << 33
 
-        def number(word: bytes) -> int:
-            return numbers.setdefault(word, len(numbers))
-
         def segment() -> pa.RecordBatch:
             term, place = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
             order = np.argsort(term, kind="stable")
-            used, lengths = np.unique(term, return_counts=True)
-            names = list(numbers)
             return pa.RecordBatch.from_pylist([{
-                "segment": name, "doc_id": ids, "n_words": counts, "terms": [names[t] for t in used], "lengths": lengths.tolist(),
+                "segment": name, "doc_id": ids, "n_words": counts, "terms": list(numbers),
+                "lengths": np.bincount(term, minlength=len(numbers)).tolist(),
                 "postings": place[order].astype("<u4").tobytes()}], _INDEX_ARROW)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 words = words_of(text.as_py())
-                look = number if wanted.value is None else lambda w: numbers.get(w, -1)
-                terms_here = np.fromiter(map(look, words), np.int64, len(words))
-                hits = np.flatnonzero(terms_here >= 0)
-                found.append(np.stack([terms_here[hits], hits + at]))
+                terms = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+                found.append(np.stack([terms, np.arange(at, at + len(words))]))
                 ids.append(doc_id.as_py())
                 counts.append(len(words))
                 at += len(words) + GAP
                 if at >= SEGMENT_WORDS:
                     yield segment()
-                    ids, counts, found, at, name = [], [], [], 0, name + 1
+                    numbers, ids, counts, found, at, name = {}, [], [], [], 0, name + 1
         if ids:
             yield segment()
 
@@ -115,11 +108,12 @@ def search(index: DataFrame, items: list[tuple[int, list[bytes]]], window: int =
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = pickle.loads(shared.value)
+        asked = {w for _, words in tests for w in words}
         for batch in batches:
             for segment in batch.to_pylist():
-                cuts = np.cumsum(segment["lengths"])[:-1] if segment["lengths"] else []
-                lists = dict(zip(segment["terms"], np.split(
-                    np.frombuffer(segment["postings"], "<u4").astype(np.int64), cuts)))
+                postings, upto = np.frombuffer(segment["postings"], "<u4"), np.cumsum(segment["lengths"], dtype=np.int64)
+                lists = {term: postings[end - n:end].astype(np.int64) for term, n, end in zip(
+                    segment["terms"], segment["lengths"], upto) if term in asked}
                 counts = np.array(segment["n_words"])
                 begins = np.concatenate(([0], np.cumsum(counts + GAP)[:-1]))
                 per_doc: list[list] = [[] for _ in counts]
@@ -166,17 +160,20 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, slop: int =
     """All matches of test items in the documents' whole texts: doc_id, n_words, matches.
 
     Null texts have no words, and rows that share a doc_id keep a row each. Items without words
-    match nothing. Up to TEST_WORDS words of test items, only these words are indexed; a larger
-    set is looked up block by block in an index of all words.
+    match nothing. Test items are looked up in blocks of about TEST_WORDS words; the matches of a
+    block are stored before the next one is read.
     """
+    return search_all(build_index(docs), items, window, slop)
+
+
+def search_all(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+    """``find_items`` in an index that ``build_index`` has stored."""
     blocks = _blocks(items)
     block, more = next(blocks), next(blocks, None)
-    index = build_index(docs, {w for _, words in block for w in words} if more is None else None)
-    found = search(index, block, window, slop)
     if more is None:
-        return found.select("doc_id", "n_words", "matches")
-    for block in chain([more], blocks):
-        found = found.union(search(index, block, window, slop))
+        return search(index, block, window, slop).select("doc_id", "n_words", "matches")
+    found = reduce(DataFrame.union, (
+        stored(search(index, b, window, slop), "matches") for b in chain([block, more], blocks)))
     return found.groupBy("segment", "number").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.flatten(F.collect_list("matches")).alias("matches")).select("doc_id", "n_words", "matches")

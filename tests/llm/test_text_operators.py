@@ -132,6 +132,16 @@ def test_larger_test_sets_are_searched_in_blocks(spark, docs, monkeypatch):
     assert rows(decontaminate.find_items(docs, items).select("doc_id", "n_words", count)) == whole
 
 
+def test_one_index_serves_different_test_sets(spark, docs):
+    index = decontaminate.build_index(docs)
+    for text in ("the river runs past the old mill", "one two one", "okay", "the mill river"):
+        items = spark.createDataFrame([(1, text)], "item_id long, text string")
+        phrase = f" {text} ".encode()
+        want = sorted((i is not None, i or 0, phrase in b" %s " % b" ".join(decontaminate.words_of((t or "").encode()))) for i, t in TEXTS)
+        found = decontaminate.search_all(index, items).collect()
+        assert sorted((r.doc_id is not None, r.doc_id or 0, len(r.matches) > 0) for r in found) == want
+
+
 def test_language_path_is_the_best_of_all():
     rng = np.random.default_rng(5)
     for _ in range(60):
