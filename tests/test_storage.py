@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import io
 import os
+import statistics
 import tempfile
 import zipfile
 
@@ -12,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.compare import diff
+from runlens.operators import quality
 from runlens.plans import model, publish
 from runlens.plans.context import Model
-from runlens.sources import store
+from runlens.sources import csv_io, store
 from runlens.sources.csv_io import read_csv, write_csv
 from runlens.sources.workbook import read_sheet, sheet_rows
 
@@ -163,3 +165,10 @@ def test_refresh_from_extract_builds_the_fact_on_the_extract_alone(spark, sf001)
     want = publish.fact_rows_for_runs(model.conform_extract(i.run_extract), i.client_aliases, i.tax_registry,
                                       i.process_rules, m.dim_clients)
     assert diff(got.collect(), want.collect()) == ""
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    write_csv(spark.range(35).coalesce(1), str(tmp_path / "t"))
+    back = read_csv(spark, str(tmp_path / "t"), spark.range(1).schema)
+    assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(35))
