@@ -90,18 +90,20 @@ def value_bucket(v: Column) -> Column:
     return F.when(v >= 0, mag).otherwise(-mag - F.lit(1))
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
+                    copies: str | None = None) -> DataFrame:
     """Exact quantiles per key, interpolating linearly at position q*(n-1) from 0.
 
     Values are first reduced to (value, multiplicity); cumulative counts are computed
     with a two-level scan over log-scale value buckets; each quantile's two order
     statistics are then found with an equi-join on the key (at most two target ranks
-    per quantile). Returns keys, n and one column ``q<index>`` per quantile.
+    per quantile). Column ``copies``, if named, says how many values a row stands for. Returns keys, n and one column ``q<index>`` per quantile.
     """
     if not keys:
-        whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, qs)
+        whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, qs, copies)
         return whole.drop("_all")
-    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        (F.sum(copies) if copies else F.count(F.lit(1))).alias("_c"))
     vals = vals.withColumn("_b", value_bucket(F.col(value)))
     vals = running_sum(vals, keys, "_b", [value], "_c", "_cum")
     sizes = vals.groupBy(*keys).agg(F.sum("_c").alias("n"))

@@ -172,3 +172,13 @@ def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
     write_csv(spark.range(35).coalesce(1), str(tmp_path / "t"))
     back = read_csv(spark, str(tmp_path / "t"), spark.range(1).schema)
     assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(35))
+
+
+def test_durations_are_profiled_in_one_reading(spark, tmp_path):
+    durations = [0.0, 1.5, 1.5, 2.0, 7.25, None, 4.0]
+    spark.createDataFrame([(d,) for d in durations], "duracion_segundos double").write.parquet(str(tmp_path / "runs"))
+    profile = quality.duration_profile(spark.read.parquet(str(tmp_path / "runs")))
+    assert not profile.inputFiles()  # the runs were counted; nothing reads them again
+    kept = [d for d in durations if d]
+    assert tuple(profile.first()) == pytest.approx(
+        (5, statistics.mean(kept), statistics.stdev(kept), 1.5, 1.5, 2.0, 4.0, 7.25))
