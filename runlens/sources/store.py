@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
+PIECES = 8  # of a partition, that different tasks may merge and write
 
 
 def _fs(spark: SparkSession, path: str):
@@ -136,12 +137,13 @@ def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def replace_partitions(content: DataFrame, touched: DataFrame | None, path: str,
-                       partition_cols: Sequence[str], schema: str) -> None:
+                       partition_cols: Sequence[str], schema: str, gathered: bool = False) -> None:
     """Commit ``content`` as the whole new content of the ``touched`` partitions.
 
     ``touched`` holds partition column values; those without rows in ``content`` become empty.
     None replaces the whole table. Rows are gathered by partition before the write, in pieces of
-    bounded size, so a partition gets few files and a large one doesn't end in one task.
+    bounded size, so a partition gets few files and a large one doesn't end in one task;
+    ``gathered`` content already is and isn't shuffled again.
     Partition values must be numbers, dates or plain words. One writer at a time.
     """
     spark = content.sparkSession
@@ -151,8 +153,10 @@ def replace_partitions(content: DataFrame, touched: DataFrame | None, path: str,
     data = f"{path}/data"
     written = f"{data}/version={version}"
     columns = spark.createDataFrame([], schema).columns
-    (content.select(*columns).hint("rebalance", *[F.col(c) for c in partition_cols])
-     .write.partitionBy(*partition_cols).parquet(written))
+    rows = content.select(*columns)
+    if not gathered:
+        rows = rows.hint("rebalance", *[F.col(c) for c in partition_cols])
+    rows.write.partitionBy(*partition_cols).parquet(written)
     folder = F.regexp_extract("_metadata.file_path", "/(version=.*)/[^/]*$", 1).alias("folder")
     current = spark.read.schema(schema).parquet(written).select(*partition_cols, folder).distinct()
     if before and touched is not None:
@@ -167,21 +171,25 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
                       partition_cols: Sequence[str], schema: str, keep=None) -> None:
     """Replace or add rows by key in a partitioned table, rewriting touched partitions.
 
-    ``updates`` must hold one row per key and carry the partition columns. An updated
-    key whose new row fails ``keep`` is removed instead. Applying the same updates again
+    ``updates`` carry the partition columns, which must follow from the keys. Of several rows
+    with one key any one counts. An updated key whose new row fails ``keep`` is removed instead. Applying the same updates again
     gives the same table. Partitions without updated keys are left untouched.
     """
     spark = updates.sparkSession
-    kept_updates = updates.where(keep) if keep is not None else updates
-    if not is_stored(spark, path):
-        replace_partitions(kept_updates, None, path, partition_cols, schema)
-        return
-    current = read_partitions(spark, path, schema)
-    touched = updates.select(*[F.col(c).alias(f"_t_{c}") for c in partition_cols]).distinct()
-    in_touched = current.join(touched, reduce(Column.__and__, (
-        F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_cols)), "left_semi")
-    changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    kept = in_touched.join(changed, reduce(Column.__and__, (
-        F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys)), "left_anti")
-    replace_partitions(kept.unionByName(kept_updates.select(*current.columns)),
-                       updates.select(*partition_cols), path, partition_cols, schema)
+    columns = spark.createDataFrame([], schema).columns
+    rows, touched = updates.select(*columns, F.lit(True).alias("_new")), None
+    if is_stored(spark, path):
+        touched = updates.select(*partition_cols)
+        # One row per partition, as the driver's list of folders has.
+        wanted = F.broadcast(touched.distinct().toDF(*[f"_t_{c}" for c in partition_cols]))
+        stored = read_partitions(spark, path, schema).join(wanted, reduce(Column.__and__, (
+            F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_cols)), "left_semi")
+        rows = stored.select(*columns, F.lit(False).alias("_new")).union(rows)
+    # This one shuffle serves the choice by key and the write: a task holds whole pieces of partitions.
+    pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(*keys), F.lit(PIECES))).repartition(*partition_cols, "_piece")
+    known = list(dict.fromkeys([*partition_cols, *keys]))
+    state = F.struct("_new", *[c for c in columns if c not in known])
+    newest = pieces.groupBy(*known, "_piece").agg(F.max_by(state, "_new").alias("_state")).select(*known, "_state.*")
+    if keep is not None:
+        newest = newest.where(~F.col("_new") | keep)
+    replace_partitions(newest, touched, path, partition_cols, schema, gathered=True)

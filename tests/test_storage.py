@@ -182,3 +182,12 @@ def test_durations_are_profiled_in_one_reading(spark, tmp_path):
     kept = [d for d in durations if d]
     assert tuple(profile.first()) == pytest.approx(
         (5, statistics.mean(kept), statistics.stdev(kept), 1.5, 1.5, 2.0, 4.0, 7.25))
+
+
+def test_upsert_takes_one_of_several_rows_of_a_key(spark, tmp_path):
+    schema = "k bigint, v string, p bigint"
+    for v in ("old", "new"):
+        rows = [(k, v, k // 10) for k in range(30 if v == "old" else 15)]
+        store.upsert_partitions(spark.createDataFrame(rows * 2, schema), str(tmp_path), ["k"], ["p"], schema)
+    got = sorted(tuple(r) for r in store.read_partitions(spark, str(tmp_path), schema).collect())
+    assert got == [(k, "new" if k < 15 else "old", k // 10) for k in range(30)]
