@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from runlens.functions.status import ERROR, OK
 from runlens.functions.text import clean_text, fold_accents
 from runlens.functions.timeparts import iso_weekday
+from runlens.session import new_work_dir
+from runlens.sources import store
 
 RISK_FEATURES = ["herramienta", "proceso_original", "usuario", "tipo_cliente", "hora", "dia"]
 
@@ -49,7 +51,10 @@ def failure_risk(fact: DataFrame, split: _dt.datetime = _dt.datetime(2024, 9, 1)
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    examples = failure_examples(fact)
+    # Every step of the training reads the examples; the runs are read and resolved once.
+    base = new_work_dir(fact.sparkSession, "failure_examples")
+    store.overwrite_atomically(failure_examples(fact), base)
+    examples = store.read_published(fact.sparkSession, base, "data")
     before = F.col("iniciado") < F.lit(split)
     train, test = examples.where(before), examples.where(~before)
     indexed = [f"{c}_i" for c in RISK_FEATURES]

@@ -46,3 +46,7 @@ def test_tool_suggestions_leave_one_out(spark, sf01):
         got = suggest_tools(probe, others).first()
         hits += got.herramienta_sugerida == held.herramienta
     assert hits / len(rules) >= 0.8
+
+
+def test_training_and_scores_read_stored_examples(spark, sf01):
+    assert not any("bot_runs" in f for f in jobs.failure_risk_model(spark, sf01).inputFiles())
