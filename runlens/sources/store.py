@@ -177,19 +177,18 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str],
     """
     spark = updates.sparkSession
     columns = spark.createDataFrame([], schema).columns
-    rows, touched = updates.select(*columns, F.lit(True).alias("_new")), None
+    kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))  # may use columns that aren't stored
+    rows, touched = updates.select(*columns, F.lit(True).alias("_new"), kept.alias("_kept")), None
     if is_stored(spark, path):
         touched = updates.select(*partition_cols)
         # One row per partition, as the driver's list of folders has.
         wanted = F.broadcast(touched.distinct().toDF(*[f"_t_{c}" for c in partition_cols]))
         stored = read_partitions(spark, path, schema).join(wanted, reduce(Column.__and__, (
             F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in partition_cols)), "left_semi")
-        rows = stored.select(*columns, F.lit(False).alias("_new")).union(rows)
+        rows = stored.select(*columns, F.lit(False).alias("_new"), F.lit(True).alias("_kept")).union(rows)
     # This one shuffle serves the choice by key and the write: a task holds whole pieces of partitions.
     pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(*keys), F.lit(PIECES))).repartition(*partition_cols, "_piece")
     known = list(dict.fromkeys([*partition_cols, *keys]))
-    state = F.struct("_new", *[c for c in columns if c not in known])
+    state = F.struct("_kept", *[c for c in columns if c not in known])
     newest = pieces.groupBy(*known, "_piece").agg(F.max_by(state, "_new").alias("_state")).select(*known, "_state.*")
-    if keep is not None:
-        newest = newest.where(~F.col("_new") | keep)
-    replace_partitions(newest, touched, path, partition_cols, schema, gathered=True)
+    replace_partitions(newest.where("_kept"), touched, path, partition_cols, schema, gathered=True)

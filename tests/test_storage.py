@@ -191,3 +191,11 @@ def test_upsert_takes_one_of_several_rows_of_a_key(spark, tmp_path):
         store.upsert_partitions(spark.createDataFrame(rows * 2, schema), str(tmp_path), ["k"], ["p"], schema)
     got = sorted(tuple(r) for r in store.read_partitions(spark, str(tmp_path), schema).collect())
     assert got == [(k, "new" if k < 15 else "old", k // 10) for k in range(30)]
+
+
+def test_upsert_condition_may_use_a_column_that_is_not_stored(spark, tmp_path):
+    schema = "k bigint, p bigint"
+    for flags in ([True, True], [False, None]):
+        rows = spark.createDataFrame([(k, 0, flag) for k, flag in enumerate(flags)] + [(7, 0, True)], schema + ", flag boolean")
+        store.upsert_partitions(rows, str(tmp_path), ["k"], ["p"], schema, keep=F.col("flag"))
+    assert [tuple(r) for r in store.read_partitions(spark, str(tmp_path), schema).collect()] == [(7, 0)]
