@@ -107,6 +107,14 @@ def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | No
     return df.orderBy(*order)
 
 
+def in_memory(lookup: DataFrame, rows: DataFrame) -> DataFrame:
+    """The right side of an outer join, to be looked up in memory piece by piece while ``rows`` pass by unsorted.
+
+    Sorting would gather all rows of a frequent key in one task. Streams join as Spark sees fit.
+    """
+    return lookup if rows.isStreaming else lookup.hint("shuffle_hash")
+
+
 def spread_nulls(key: Column | str, by: Column | str) -> Column:
     """A text key for the left side of an outer join, with nulls spread over the cluster by ``by``.
 

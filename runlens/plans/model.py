@@ -5,9 +5,8 @@ action except ``observed_periods``, which collects the bounded set of calendar m
 
 Join strategy: the rule tables (aliases, process rules, frequencies, staff) do not grow
 with the data and are broadcast explicitly. Survey- and registry-derived lookups grow
-with the data, so they are reduced to one row per key first and left to adaptive query
-execution, which broadcasts them when their measured size is small and otherwise runs
-a sort-merge join with skewed partitions split.
+with the data, so they are reduced to one row per key first and joined by shuffled hash:
+a task holds its part of the lookup, and the runs pass by unsorted, however many a client has.
 """
 
 from __future__ import annotations
@@ -36,7 +35,14 @@ from runlens.functions.timeparts import (
     iso_week,
     parse_timestamp,
 )
-from runlens.operators.relational import distinct_values, keep_first, sort_rows, spread_nulls, union_with_precedence
+from runlens.operators.relational import (
+    distinct_values,
+    in_memory,
+    keep_first,
+    sort_rows,
+    spread_nulls,
+    union_with_precedence,
+)
 from runlens.sources.tables import RUN_LOG_COLUMNS
 
 TEXT_COLUMNS = [c for c, t in RUN_LOG_COLUMNS if t == "string"]
@@ -134,7 +140,7 @@ def look_up_clients(runs: DataFrame, registry: DataFrame, per_distinct_name: boo
     else:
         resolved = lookup.select(F.col("clave").alias("_rk"), F.col("cuit").alias("_registry_cuit"))
     row = "id" if "id" in df.columns else "cliente"
-    df = df.join(resolved, spread_nulls("_name_key", row) == resolved["_rk"], "left")
+    df = df.join(in_memory(resolved, df), spread_nulls("_name_key", row) == resolved["_rk"], "left")
     kind = F.col("tipo_cliente")
     return df.withColumns(
         {
@@ -227,7 +233,7 @@ def enrich_with_clients(df: DataFrame, dim_clients: DataFrame) -> DataFrame:
     ).where(F.col("_dim_cuit") != "")
     key = F.when(F.col("cuit_cliente") != "", F.col("cuit_cliente"))
     key = spread_nulls(key, "id" if "id" in df.columns else "cliente_nombre")
-    joined = df.join(dim, key == dim["_dim_cuit"], "left")
+    joined = df.join(in_memory(dim, df), key == dim["_dim_cuit"], "left")
     matched = F.col("_dim_cuit").isNotNull()
     return joined.withColumns(
         {
