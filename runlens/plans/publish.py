@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from runlens.operators import quality
-from runlens.operators.relational import spread_nulls
+from runlens.operators.relational import in_memory, spread_nulls
 from runlens.plans import model
 from runlens.plans.context import ExtractModel, Model
 from runlens.session import new_work_dir, shared_dir
@@ -437,7 +437,7 @@ def migrate_clients_to_tax_ids(spark: SparkSession, folder: str, out: str | None
     typed = m.clean_runs.select("cliente").where("cliente is not null").distinct().withColumn("_typed", F.col("cliente"))
     names = find_tax_ids(model.apply_aliases(typed, "cliente", m.inputs.client_aliases), m.inputs.survey_clients,
                          m.inputs.tax_registry).select("_typed", "cuit", "origen")
-    found = runs.join(names, spread_nulls("cliente", "id") == names["_typed"], "left").withColumns(
+    found = runs.join(in_memory(names, runs), spread_nulls("cliente", "id") == names["_typed"], "left").withColumns(
         {"cliente_anterior": F.col("cliente"), "origen": F.coalesce("origen", F.lit("vacio"))})
     client = F.when(F.col("origen") != "vacio", F.coalesce("cuit", "cliente"))
     store.overwrite_atomically(found.withColumn("cliente", client).select(
