@@ -219,6 +219,19 @@ def test_lines_are_compared_at_every_character(spark):
     assert gone == similar == {5}
 
 
+def test_long_lines_have_few_bands_and_still_meet(spark):
+    pick = np.random.default_rng(8)
+    words = ["".join(pick.choice(list("aeiourstln"), pick.integers(2, 9))) for _ in range(400)]
+    made = [" ".join(pick.choice(words, 60)) for _ in range(5)]
+    made += [made[0] + " more", "".join(chr(0x4E00 + c) for c in pick.integers(0, 5000, 300)),
+             " ".join(pick.choice(words, 60))[:158]]
+    made += [made[6] + "好", made[7] + "xyz"]  # without spaces, and on either side of a limit
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").coalesce(1)
+    bands = lines._bands(lines._signature(F.col("text")))
+    assert max(r.n for r in table.where("doc_id < 6").select(F.size(bands).alias("n")).collect()) <= 10
+    assert {r.doc_id for r in lines.duplicate_lines(table).where("size(removed) > 0").collect()} == {5, 8, 9}
+
+
 def test_secrets_and_linked_parts(spark, empty):
     # All credentials here are made up for the test.
     bare = "wJalrXUtnFEMIxK7MDENGxbPxRfiCYzEXAMPLEKE"
