@@ -1,20 +1,23 @@
 """Client-name resolution beyond exact lookups: prefix matching, alias cascades,
 edit-distance suggestions and entity clusters.
 
-All matching is written as equi-joins on derived keys (word prefixes, character
-trigrams, string lengths), never as a comparison of every name with every catalog
-entry.
+Prefixes, aliases and links match by equi-joins on derived keys. Edit distances are bounded block by
+block, so that few pairs of names are measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.text import classify_client, clean_tax_id, clean_text, fold_accents, is_placeholder_id, strip_text
 from runlens.operators.components import connected_components
+from runlens.operators.edit_distance import nearest
 from runlens.session import shared_dir
 
+BLOCK = 16_384  # texts of each side that a task compares
+LEAST_BLOCKS = 24  # of the searched side, so that small tables keep the cluster busy too
+
 
 def word_prefix_key(c, n_words: int):
     """Lower-cased text split on whitespace, first ``n_words`` words joined by one space."""
@@ -127,97 +130,56 @@ def folded(c):
     return clean_text(fold_accents(F.lower(c)))
 
 
-def _trigrams(col_name: str):
-    padded = F.concat(F.lit("\u0002\u0002"), F.col(col_name), F.lit("\u0003\u0003"))
-    n = F.length(padded) - 2
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)))
-
-
-def _rare_first(df: DataFrame, key: str, freq: DataFrame) -> DataFrame:
-    """Add ``_grams``: the string's distinct trigrams, rarest first (ties by trigram)."""
-    exploded = df.select(key, F.explode("_g").alias("_gram"))
-    ranked = exploded.join(freq, "_gram").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("_df", "_gram"))).alias("_sorted"))
-    return df.join(ranked, key).withColumn("_grams", F.col("_sorted._gram")).drop("_sorted", "_g")
-
-
 def closest_names(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each name, the catalog name at the smallest edit distance between folded forms.
 
-    Exact, without comparing all pairs. If ed(a, b) <= k then at most 3k of a's distinct
-    padded trigrams are missing from b, so any 3k + 1 trigrams of a include one of b's.
-
-    1. Bound: each name's 4 rarest trigrams are joined with the catalog's trigrams; the
-       best of those candidates gives an upper bound d on the name's distance.
-    2. Exact: each name's 3d + 1 rarest trigrams are joined with the catalog's trigrams;
-       every catalog name within d (ties included) is then a candidate.
-    3. Names without a candidate, or with at most 3d trigrams, are compared with the
-       catalog names whose length is within an upper bound of their distance (an
-       equi-join on length; the length difference bounds the edit distance).
+    Exact. Every distinct form is searched once, and forms that the catalog holds are found by a join.
+    Characters that no catalog name has can't match, whichever they are, so they count as one, and names
+    that differ only in them, such as tax IDs typed with hyphens, are one form. The other forms meet the
+    catalog block by block: first for a good bound, then for all catalog names that may be nearer.
+    The work of this search grows with forms times catalog names; its memory is that of two blocks.
 
     Ties go to the catalog name first in code-point order.
     Input: names(cliente_nombre), catalog(nombre_cliente). Output: cliente_nombre,
     sugerencia, distancia, similitud.
     """
     shared_dir(names.sparkSession)
-    nm = names.select("cliente_nombre").distinct().withColumn("_fa", folded(F.col("cliente_nombre")))
-    ct = catalog.select("nombre_cliente").distinct().withColumn("_fb", folded(F.col("nombre_cliente")))
-    # Both inputs are read several times below; store them once to cut their lineage.
-    nm = nm.withColumn("_la", F.length("_fa")).withColumn("_g", _trigrams("_fa")).checkpoint(eager=True)
-    ct = ct.withColumn("_lb", F.length("_fb")).withColumn("_g", _trigrams("_fb")).checkpoint(eager=True)
-    freq = (nm.select(F.explode("_g").alias("_gram")).unionByName(ct.select(F.explode("_g").alias("_gram")))
-            .groupBy("_gram").agg(F.count(F.lit(1)).alias("_df")))
-    nm = _rare_first(nm, "cliente_nombre", freq).checkpoint(eager=True)
-    ct = ct.drop("_g").join(ct.select("nombre_cliente", F.explode("_g").alias("_gram")), "nombre_cliente")
-    cat_grams = ct.select("nombre_cliente", "_gram")
-    ct = ct.drop("_gram").dropDuplicates(["nombre_cliente"]).checkpoint(eager=True)
-    cat_grams = cat_grams.checkpoint(eager=True)
-
-    def score(pairs: DataFrame) -> DataFrame:
-        p = pairs.join(nm.select("cliente_nombre", "_fa", "_la"), "cliente_nombre").join(
-            ct.select("nombre_cliente", "_fb", "_lb"), "nombre_cliente")
-        return p.select("cliente_nombre", "nombre_cliente", "_la", "_lb",
-                        F.levenshtein("_fa", "_fb").alias("distancia"))
-
-    def best(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("cliente_nombre").agg(
-            F.min_by(F.struct("nombre_cliente", "distancia", "_la", "_lb"),
-                     F.struct("distancia", "nombre_cliente")).alias("_b")
-        ).select("cliente_nombre", "_b.*")
-
-    def candidates(prefixes: DataFrame) -> DataFrame:
-        return prefixes.join(cat_grams, "_gram").select("cliente_nombre", "nombre_cliente").distinct()
-
-    bound = best(score(candidates(
-        nm.select("cliente_nombre", F.explode(F.slice("_grams", 1, 4)).alias("_gram"))
-    ))).select("cliente_nombre", F.col("distancia").alias("_d")).checkpoint(eager=True)
-    nm = nm.join(bound, "cliente_nombre", "left")
-    exact_ok = F.col("_d").isNotNull() & (F.size("_grams") > F.lit(3) * F.col("_d"))
-    wide = nm.where(exact_ok).select(
-        "cliente_nombre", F.explode(F.slice("_grams", 1, F.lit(3) * F.col("_d") + 1)).alias("_gram"))
-    exact = best(score(candidates(wide)))
-    rest = _length_band(nm.where(~exact_ok), ct, score, best)
-    return exact.unionByName(rest).select(
-        "cliente_nombre", F.col("nombre_cliente").alias("sugerencia"), F.col("distancia").cast("bigint"),
-        (F.lit(1.0) - F.col("distancia") / F.greatest("_la", "_lb")).alias("similitud"),
-    )
-
-
-def _length_band(short_names: DataFrame, ct: DataFrame, score, best) -> DataFrame:
-    """Exact best match for short names via an equi-join on catalog string length.
-
-    The name's known upper bound ``_d`` (or else the distance to the shortest catalog
-    name, at most max(len(name), its length)) bounds the best distance, and any catalog
-    name at that distance or closer differs in length by no more than it.
-    """
-    shortest = ct.select(F.min("_lb")).scalar()
-    bound = F.coalesce(F.col("_d"), F.greatest(F.col("_la"), shortest))
-    lengths = short_names.select(
-        "cliente_nombre",
-        F.explode(F.sequence(F.greatest(F.col("_la") - bound, F.lit(0)), F.col("_la") + bound)).alias("_lb"),
-    )
-    pairs = lengths.join(ct.select("nombre_cliente", "_lb"), "_lb").select("cliente_nombre", "nombre_cliente")
-    return best(score(pairs))
+    known = catalog.select(folded(F.col("nombre_cliente")).alias("form"), "nombre_cliente").where(
+        "form is not null").groupBy("form").agg(F.min("nombre_cliente").alias("name")).checkpoint()
+    typed = names.select("cliente_nombre").distinct().withColumn(
+        "form", folded(F.col("cliente_nombre"))).where("form is not null").checkpoint()
+
+    def characters(forms: DataFrame) -> DataFrame:
+        return forms.select(F.explode(F.split("form", "")).alias("c")).where("c <> ''").distinct()
+
+    foreign = "".join(sorted(r.c for r in characters(typed).join(characters(known), "c", "left_anti").collect()))
+    typed = typed.withColumn("form", F.translate("form", foreign, foreign[:1] * len(foreign)))
+    same = typed.join(known, "form").select("cliente_nombre", "form", F.lit(0).alias("distance"), "name")
+    others = typed.join(known, "form", "left_anti").checkpoint()
+    forms = others.select("form").distinct()
+    sides = [max(least, -(-side.count() // BLOCK)) for side, least in ((forms, LEAST_BLOCKS), (known, 1))]
+
+    def search(bounded: DataFrame) -> DataFrame:
+        """The best match of each form in every block of the catalog."""
+        def dealt(side: DataFrame, own: int) -> GroupedData:
+            place = F.pmod(F.xxhash64("form"), F.lit(sides[own])).cast("int")
+            every = F.explode(F.sequence(F.lit(0), F.lit(sides[1 - own] - 1)))
+            pairs = side.withColumn(f"block_{own}", place).withColumn(f"block_{1 - own}", every)
+            # The tables are small for their work, so the number of tasks is given here.
+            return pairs.repartition(2 * sides[0] * sides[1], "block_0", "block_1").groupBy("block_0", "block_1")
+
+        return dealt(bounded, 0).cogroup(dealt(known, 1)).applyInPandas(nearest, "form string, distance int, name string")
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.groupBy("form").agg(F.min(F.struct("distance", "name")).alias("best")).select("form", "best.*")
+
+    bounds = best(search(forms.select("form", F.lit(None).cast("int").alias("distance"),
+                                      F.lit(None).cast("string").alias("name")))).checkpoint()
+    found = same.unionByName(others.join(best(bounds.union(search(bounds))), "form"))
+    longer = F.greatest(F.length("form"), F.length(folded(F.col("name"))))
+    return found.select(
+        "cliente_nombre", F.col("name").alias("sugerencia"), F.col("distance").cast("bigint").alias("distancia"),
+        (F.lit(1.0) - F.col("distance") / longer).alias("similitud"))
 
 
 def name_node_key(c):
