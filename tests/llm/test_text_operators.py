@@ -232,6 +232,19 @@ def test_long_lines_have_few_bands_and_still_meet(spark):
     assert {r.doc_id for r in lines.duplicate_lines(table).where("size(removed) > 0").collect()} == {5, 8, 9}
 
 
+def test_comparing_lines_moves_few_bytes(spark, tmp_path):
+    table = spark.createDataFrame([(i, "\n".join(f" line {j} of {i} " for j in range(50))) for i in range(40)], "doc_id long, text string")
+    table.repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    rows = docs.select(lines.row_id(docs).alias("row"), "doc_id").collect()
+    wanted = spark.createDataFrame([(r.doc_id, r.row, r.doc_id) for r in rows], "line long, row long, place int")
+    found = lines._texts_at(docs, wanted).collect()
+    assert sorted((r.line, r.text) for r in found) == [(i, f"line {i} of {i}") for i in range(40)]
+    signed = docs.select(lines._signature(F.col("text")).alias("s"), lines._bands(lines._signature(F.col("text"))).alias("bands"))
+    assert {f.dataType.elementType.typeName() for f in signed.schema["s"].dataType} == {"integer"}
+    assert all(b % 2 ** (64 - lines.BAND_BITS) == 0 for r in signed.collect() for b in r.bands)
+
+
 def test_secrets_and_linked_parts(spark, empty):
     # All credentials here are made up for the test.
     bare = "wJalrXUtnFEMIxK7MDENGxbPxRfiCYzEXAMPLEKE"
